@@ -17,13 +17,21 @@ from tabwright.operators.keys import assign_sequence, max_key
 
 
 def change_rows(rows: DataFrame, table_name: str, op: str, key: str, old: Column | None, new: Column | None, change_time: Column, user_name: Column) -> DataFrame:
-    """Canonical change-log rows: table, op (I/U/D), key, old and new images, time, user."""
+    """Canonical change-log rows: table, op (I/U/D), key, old and new images, time, user.
+
+    A missing image is a typed null of the other image's struct type.
+    """
+    if old is None and new is None:
+        raise ValueError("a change needs an old or a new image")
+    image_type = rows.select((old if old is not None else new).alias("_img")).schema["_img"].dataType
+    old_col = old if old is not None else F.lit(None).cast(image_type)
+    new_col = new if new is not None else F.lit(None).cast(image_type)
     return rows.select(
         F.lit(table_name).alias("table_name"),
         F.lit(op).alias("op"),
         F.col(key).alias("key"),
-        (old if old is not None else F.lit(None)).alias("old"),
-        (new if new is not None else F.lit(None)).alias("new"),
+        old_col.alias("old"),
+        new_col.alias("new"),
         change_time.alias("change_time"),
         user_name.alias("user_name"),
     )

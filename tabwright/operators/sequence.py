@@ -24,8 +24,9 @@ BUCKET = "_bucket"
 
 
 def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
+    """Sortable, never-null bucket label of a timestamp; a null time gets the first bucket."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc(unit, ts)
+    return F.coalesce(F.date_format(F.date_trunc(unit, ts), "yyyy-MM-dd HH:mm:ss"), F.lit(""))
 
 
 def with_neighbors(

@@ -18,6 +18,7 @@ from tabwright.functions.text import sql_integer_literal, sql_string_literal, sq
 from tabwright.functions.time import resolve_target, ts_lit
 from tabwright.operators.history import restore_as_of
 from tabwright.operators.integrity import ColumnRule, column_violations, foreign_key_violations
+from tabwright.operators.mutations import change_rows, delete_by_key, update_by_key
 from tabwright.operators.sequence import time_bucket, with_neighbors, with_ordinal
 from tabwright.plans.audit import purge_after
 from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries
@@ -331,3 +332,33 @@ def export_insert_statements(spark: SparkSession, base: str, path: str | None =
     statements = customer_insert_statements(read_table(spark, base, "shop_customers"))
     statements.select("statement").write.mode("overwrite").text(path)
     return statements
+
+
+# --------------------------------------------------------------------------- keyed DML
+
+
+def update_customers(spark: SparkSession, customers: DataFrame, updates: DataFrame, now: str | dt.datetime, user: str, store: TableStore | None = None) -> DataFrame:
+    """Apply keyed ``(customer_id, status_code)`` updates: every match changes, nothing is inserted.
+
+    Writes the new customers version and one change row per updated row, then
+    returns ``customer_id, rows_affected`` for every key of the batch.
+    """
+    store = store or TableStore(spark, store_path(spark, "shop"))
+    new_table, affected, updated = update_by_key(customers, updates, "customer_id", ["status_code"])
+    changes = change_rows(updated, "shop_customers", "U", "customer_id", F.col("old"), F.col("new"), ts_lit(now), F.lit(user))
+    paths = {"shop_customers": store.write_version(new_table, "shop_customers"), "shop_customers_changes": store.write_version(changes, "shop_customers_changes")}
+    store.commit(paths)
+    return affected
+
+
+def delete_items(spark: SparkSession, items: DataFrame, keys: DataFrame, now: str | dt.datetime, user: str, store: TableStore | None = None) -> DataFrame:
+    """Delete order items by key; writes the remaining rows and one ``D`` change per removed row.
+
+    Returns ``order_item_id, rows_affected`` for every requested key, 0 when not found.
+    """
+    store = store or TableStore(spark, store_path(spark, "shop"))
+    remaining, affected, deleted = delete_by_key(items, keys, "order_item_id")
+    changes = change_rows(deleted, "shop_order_items", "D", "order_item_id", F.struct(*[F.col(c) for c in items.columns]), None, ts_lit(now), F.lit(user))
+    paths = {"shop_order_items": store.write_version(remaining, "shop_order_items"), "shop_order_items_changes": store.write_version(changes, "shop_order_items_changes")}
+    store.commit(paths)
+    return affected
