@@ -24,9 +24,15 @@ BUCKET = "_bucket"
 
 
 def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
-    """Sortable, never-null bucket label of a timestamp; a null time gets the first bucket."""
+    """Sortable, never-null bucket label of a timestamp.
+
+    Null times get the last bucket, so sequences order unknown times after
+    all known ones (ascending with nulls last, as in SQL databases).  Callers
+    order rows inside a bucket by the time column first, which is null for
+    every row of that last bucket.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(F.date_format(F.date_trunc(unit, ts), "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+    return F.coalesce(F.date_format(F.date_trunc(unit, ts), "yyyy-MM-dd HH:mm:ss"), F.lit("~"))
 
 
 def with_neighbors(

@@ -60,7 +60,7 @@ def with_entry_checks(log: DataFrame) -> DataFrame:
         parsed_key().alias("pk"),
     ).select(
         "*",
-        F.col("t_name").isin(TABLE_ORDER).alias("_table_ok"),
+        F.coalesce(F.col("t_name").isin(TABLE_ORDER), F.lit(False)).alias("_table_ok"),
         F.coalesce(F.col("operation_type").isin(OPERATIONS), F.lit(False)).alias("_op_ok"),
         F.col("pk").isNotNull().alias("_pk_ok"),
     )

@@ -39,6 +39,6 @@ versions AS (
     SELECT c.customer_id, NULL, NULL, c.full_name, c.status_code, c.created_at, NULL, NULL, 0
     FROM shop_customers c WHERE c.customer_id NOT IN (SELECT customer_id FROM decoded)
 )
-SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY s_t NULLS FIRST, s_id NULLS FIRST, s_f) AS version,
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY s_t NULLS LAST, s_id NULLS LAST, s_f) AS version,
        valid_from, valid_to, full_name, status_code, created_at
 FROM versions
