@@ -56,6 +56,32 @@ def label_pattern(labels: list[str]) -> str:
     return f"(?s)^{body}$"
 
 
+# Control characters that mark a matched payload and separate its values.
+PARTS_MARK = "\u0002"
+PARTS_SEP = "\u0001"
+
+
+def label_parts(payload: Column, labels: list[str]) -> Column:
+    """All label values of a payload as one array, from a single regular-expression pass.
+
+    The anchored pattern rewrites a matching payload into its values joined
+    by a control character; a payload that does not match gives null.  The
+    array has more elements than labels only when a value itself holds that
+    control character; ``part_value`` falls back to a per-label extract then.
+    """
+    replacement = PARTS_MARK + PARTS_SEP.join(f"${i + 1}" for i in range(len(labels)))
+    rewritten = F.regexp_replace(payload, label_pattern(labels), replacement)
+    matched = F.coalesce(F.startswith(rewritten, F.lit(PARTS_MARK)) & ~F.startswith(payload, F.lit(PARTS_MARK)), F.lit(False))
+    return F.when(matched, F.split(F.substring(rewritten, 2, 1 << 30), PARTS_SEP, -1))
+
+
+def part_value(parts: Column, payload: Column, labels: list[str], index: int) -> Column:
+    """Raw text of label ``index`` (0-based) from ``label_parts``; an empty value is null."""
+    exact = F.size(parts) == F.lit(len(labels))
+    value = F.when(parts.isNull(), F.lit(None)).when(exact, F.element_at(parts, index + 1)).otherwise(F.regexp_extract(payload, label_pattern(labels), index + 1))
+    return F.nullif(value, F.lit(""))
+
+
 def label_values(payload: Column, labels: list[str]) -> dict[str, Column]:
     """Raw text of each label's value; an empty value is null."""
     pattern = label_pattern(labels)

@@ -17,7 +17,7 @@ from tabwright.functions.time import ts_lit
 from tabwright.operators.relational import top_n_per_group
 from tabwright.operators.running import with_prior_max
 from tabwright.operators.sequence import BUCKET, time_bucket
-from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decode_columns, decoded_entries, valid_entries, with_entry_checks
+from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, typed_values, valid_entries, with_entry_checks, with_payload_parts
 from tabwright.session import store_path
 from tabwright.sources.schemas import AUDIT_LOG, CLEAN_AUDIT_LOG, QUARANTINE
 from tabwright.sources.tables import read_table
@@ -120,11 +120,11 @@ def decode_item_audit(spark: SparkSession, base: str) -> DataFrame:
 def payload_errors(log: DataFrame) -> DataFrame:
     """Entries of the shop tables whose key or payload cannot be decoded, with the first failed check."""
     checked = with_entry_checks(log).where(F.col("_table_ok"))
-    checked = checked.select("audit_id", "t_name", "pk_value", "operation_type", "changed_data", "_op_ok", "_pk_ok").distinct()
-    labels_ok = None
-    parses_ok = None
+    rows = checked.select("audit_id", "t_name", "pk_value", "operation_type", "changed_data", "_op_ok", "_pk_ok").distinct()
+    rows = with_payload_parts(rows, F.col("t_name"))
+    labels_ok, parses_ok = None, None
     for name in TABLE_ORDER:
-        _, has, parses = decode_columns(F.col("changed_data"), SHOP_TABLES[name])
+        _, has, parses = typed_values(SHOP_TABLES[name])
         is_table = F.col("t_name") == name
         labels_ok = F.when(is_table, has) if labels_ok is None else labels_ok.when(is_table, has)
         parses_ok = F.when(is_table, parses) if parses_ok is None else parses_ok.when(is_table, parses)
@@ -135,8 +135,10 @@ def payload_errors(log: DataFrame) -> DataFrame:
         .when(~labels_ok, F.lit("missing label"))
         .when(~parses_ok, F.lit("unparsable value"))
     )
-    out = checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return out.select("audit_id", F.col("t_name").alias("table_name"), "pk_value", "operation_type", "reason")
+    flagged = rows.select("audit_id", F.col("t_name").alias("table_name"), "pk_value", "operation_type", reason.alias("reason"))
+    # Kept through a zero-or-one element explode so the reason is computed once per row.
+    listed = flagged.select(F.explode(F.when(F.col("reason").isNotNull(), F.array(F.struct(*[F.col(c) for c in flagged.columns])))).alias("_e"))
+    return listed.select("_e.*")
 
 
 def audit_payload_errors(spark: SparkSession, base: str) -> DataFrame:

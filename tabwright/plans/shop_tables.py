@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.parsing import has_labels, label_values, parses_or_empty, strict_bigint, strict_decimal, strict_timestamp
+from tabwright.functions.parsing import label_parts, part_value, parses_or_empty, strict_bigint, strict_decimal, strict_timestamp
 
 
 @dataclass(frozen=True)
@@ -93,29 +93,46 @@ def parse_field(raw: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def decode_columns(payload: Column, table: ShopTable) -> tuple[dict[str, Column], Column, Column]:
-    """Typed values of a payload, whether all labels are present, and whether every value parses."""
-    raw = label_values(payload, table.labels)
-    typed = {name: parse_field(raw[name], kind) for name, kind in table.fields}
-    parses = F.lit(True)
-    for name, _ in table.fields:
-        parses = parses & parses_or_empty(raw[name], typed[name])
-    return typed, has_labels(payload, table.labels), parses
+def with_payload_parts(df: DataFrame, table_of_row: Column | ShopTable, payload: str = "changed_data", name: str = "_parts") -> DataFrame:
+    """Add the payload's raw values as an array column, one regex pass per row.
+
+    ``table_of_row`` is a ``ShopTable`` or a column holding the normalised
+    table name, in which case each row is split with its own table's labels.
+    """
+    p = F.col(payload)
+    if isinstance(table_of_row, ShopTable):
+        parts = label_parts(p, table_of_row.labels)
+    else:
+        parts = None
+        for log_name, table in SHOP_TABLES.items():
+            branch = label_parts(p, table.labels)
+            parts = F.when(table_of_row == log_name, branch) if parts is None else parts.when(table_of_row == log_name, branch)
+    return df.withColumn(name, parts)
+
+
+def typed_values(table: ShopTable, parts: str = "_parts", payload: str = "changed_data") -> tuple[list[Column], Column, Column]:
+    """Typed image columns from the parts array, whether all labels were found, whether all values parse."""
+    typed, parses = [], F.lit(True)
+    for i, (name, kind) in enumerate(table.fields):
+        raw = part_value(F.col(parts), F.col(payload), table.labels, i)
+        value = parse_field(raw, kind)
+        typed.append(value.alias(name))
+        parses = parses & parses_or_empty(raw, value)
+    return typed, F.col(parts).isNotNull(), parses
 
 
 def decoded_entries(log: DataFrame, table: ShopTable) -> DataFrame:
     """Valid entries of ``table`` whose payload decodes, one row per audit id.
 
     Columns: ``audit_id, <key>, op, change_time`` and the typed image columns.
+    Entries that do not decode are dropped by exploding a zero-or-one element
+    array rather than by a filter, so the optimizer cannot copy the regular
+    expression into a pushed-down predicate.
     """
     entries = valid_entries(log, [table.log_name]).where(F.col("changed_data").isNotNull())
-    typed, labels_ok, parses = decode_columns(F.col("changed_data"), table)
-    out = entries.select(
-        "audit_id",
-        F.col("pk").alias(table.key),
-        F.col("operation_type").alias("op"),
-        "change_time",
-        *[typed[name].alias(name) for name in table.labels],
-        (labels_ok & parses).alias("_ok"),
-    )
-    return out.where(F.col("_ok")).drop("_ok")
+    base = entries.select("audit_id", F.col("pk").alias(table.key), F.col("operation_type").alias("op"), "change_time", "changed_data")
+    with_parts = with_payload_parts(base, table)
+    typed, labels_ok, parses = typed_values(table)
+    image = F.struct(F.col("audit_id"), F.col(table.key), F.col("op"), F.col("change_time"), *typed)
+    kept = with_parts.select(F.explode(F.when(labels_ok & parses, F.array(image))).alias("_e"))
+    return kept.select("_e.*")
