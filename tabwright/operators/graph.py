@@ -3,8 +3,9 @@
 Recursive CTEs in Spark accept only ``UNION ALL`` and stop at a fixed depth,
 which suits neither cyclic graphs nor shortest distances.  These walks run
 one distributed join per level from a driver loop; only the loop's stop test
-(is anything new?) reaches the driver, and every round is checkpointed so the
-plan does not grow with the depth.
+(is anything new?) reaches the driver.  Each round's result is cached and
+every few rounds a reliable checkpoint cuts the lineage, so neither the plan
+nor a recomputation after a lost executor grows with the depth.
 """
 
 from __future__ import annotations
@@ -19,6 +20,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Cache a round's result; lineage is cut by a checkpoint every few rounds."""
+    return df.persist()
+
+
+CUT_EVERY = 4
+
+
 def transitive_closure(edges: DataFrame, src: str = "table_name", dst: str = "depends_on", max_rounds: int | None = None) -> DataFrame:
     """All pairs ``(src, ancestor, distance)`` joined by a path of one or more edges.
 
@@ -36,13 +45,14 @@ def transitive_closure(edges: DataFrame, src: str = "table_name", dst: str = "de
     while max_rounds is None or distance < max_rounds:
         hop = e.select(F.col("_s").alias("_hop_from"), F.col("_d").alias("_hop_to"))
         step = frontier.join(hop, F.col("ancestor") == F.col("_hop_from")).select("table_name", F.col("_hop_to").alias("ancestor")).distinct()
-        fresh = _cut(step.join(closure.select("table_name", "ancestor"), on=["table_name", "ancestor"], how="left_anti").withColumn("distance", F.lit(distance + 1)))
+        fresh = step.join(closure.select("table_name", "ancestor"), on=["table_name", "ancestor"], how="left_anti").withColumn("distance", F.lit(distance + 1))
+        fresh = _cut(fresh) if distance % CUT_EVERY == 0 else _keep(fresh)
         if fresh.isEmpty():
             break
         distance += 1
         pieces.append(fresh)
         closure = closure.unionByName(fresh)
-        if len(pieces) % 8 == 0:
+        if len(pieces) % CUT_EVERY == 0:
             closure = _cut(closure)
         frontier = fresh
     return closure
@@ -82,13 +92,14 @@ def peel_levels(nodes: DataFrame, edges: DataFrame, node: str = "table_name", ch
     pieces = []
     level = 0
     while True:
-        ready = _cut(remaining.join(live_edges.select(F.col("_c").alias("_n")), on="_n", how="left_anti"))
+        ready = remaining.join(live_edges.select(F.col("_c").alias("_n")), on="_n", how="left_anti")
+        ready = _cut(ready) if level % CUT_EVERY == CUT_EVERY - 1 else _keep(ready)
         if ready.isEmpty():
             break
         pieces.append(ready.select(F.col("_n").alias(node), F.lit(level).alias("level")))
         remaining = remaining.join(ready, on="_n", how="left_anti")
         live_edges = live_edges.join(ready.withColumnRenamed("_n", "_p"), on="_p", how="left_anti")
-        if len(pieces) % 8 == 0:
+        if len(pieces) % CUT_EVERY == 0:
             remaining, live_edges = _cut(remaining), _cut(live_edges)
         level += 1
     if not pieces:

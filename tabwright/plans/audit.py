@@ -199,7 +199,7 @@ def purge_audit_after(spark: SparkSession, base: str, t: str | dt.datetime = DEF
 
 def activity_by_day(log: DataFrame) -> DataFrame:
     """Changes and distinct keys per day, table and operation."""
-    entries = valid_entries(log, need_time=True)
+    entries = valid_entries(log, need_time=True, columns=["audit_id", "t_name", "pk", "operation_type", "change_time"])
     return entries.groupBy(F.to_date("change_time").alias("change_date"), F.col("t_name").alias("table_name"), "operation_type").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("pk").alias("distinct_keys")
     )
@@ -216,7 +216,7 @@ def key_history(log: DataFrame) -> DataFrame:
     The string is built per hour first and the hourly pieces are then joined
     in order, so a key with a huge history is never sorted in one task.
     """
-    entries = valid_entries(log, need_time=True).withColumn(BUCKET, time_bucket("change_time"))
+    entries = valid_entries(log, need_time=True, columns=["audit_id", "t_name", "pk", "operation_type", "change_time"]).withColumn(BUCKET, time_bucket("change_time"))
     items = F.array_sort(F.collect_list(F.struct("change_time", "audit_id", "operation_type")))
     pieces = entries.groupBy("t_name", "pk", BUCKET).agg(
         F.array_join(F.transform(items, lambda x: x["operation_type"]), "").alias("_piece"),
@@ -244,7 +244,7 @@ def most_changed(log: DataFrame, n: int = 10) -> DataFrame:
     Counting is map-side combined, and the rank filter runs as a group limit
     before the shuffle, so each task sends at most ``n`` keys per table.
     """
-    counts = valid_entries(log).groupBy(F.col("t_name").alias("table_name"), "pk").agg(F.count(F.lit(1)).alias("changes"))
+    counts = valid_entries(log, columns=["audit_id", "t_name", "pk"]).groupBy(F.col("t_name").alias("table_name"), "pk").agg(F.count(F.lit(1)).alias("changes"))
     ranked = top_n_per_group(counts, ["table_name"], [F.col("changes").desc(), F.col("pk").asc()], n)
     return ranked.select("table_name", F.col("rank").cast("int"), "pk", "changes")
 

@@ -71,7 +71,7 @@ def change_counts(log: DataFrame, start: str | dt.datetime, end: str | dt.dateti
 
     The key's form plays no part; copies count once.  Keeps ``_order``.
     """
-    entries = valid_entries(log, need_key=False)
+    entries = valid_entries(log, need_key=False, columns=["audit_id", "t_name", "operation_type", "change_time"])
     window = F.col("change_time") >= ts_lit(start)
     if end is not None:
         window = window & (F.col("change_time") < ts_lit(end))

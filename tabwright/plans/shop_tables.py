@@ -66,11 +66,12 @@ def with_entry_checks(log: DataFrame) -> DataFrame:
     )
 
 
-def valid_entries(log: DataFrame, tables: list[str] | None = None, need_time: bool = False, need_key: bool = True) -> DataFrame:
+def valid_entries(log: DataFrame, tables: list[str] | None = None, need_time: bool = False, need_key: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Entries of known tables with an I/U/D operation (and a parsed key / time when asked).
 
     Returns ``audit_id, t_name, pk, operation_type, changed_data, change_time``
-    with exact copies collapsed to one row.
+    (or just ``columns``) with exact copies collapsed to one row.  Asking for
+    fewer columns keeps payloads out of the de-duplication shuffle.
     """
     checked = with_entry_checks(log)
     wanted = F.col("t_name").isin(tables or TABLE_ORDER) & F.col("_op_ok")
@@ -78,7 +79,8 @@ def valid_entries(log: DataFrame, tables: list[str] | None = None, need_time: bo
         wanted = wanted & F.col("_pk_ok")
     if need_time:
         wanted = wanted & F.col("change_time").isNotNull()
-    return checked.where(wanted).select("audit_id", "t_name", "pk", "operation_type", "changed_data", "change_time").distinct()
+    keep = columns or ["audit_id", "t_name", "pk", "operation_type", "changed_data", "change_time"]
+    return checked.where(wanted).select(*keep).distinct()
 
 
 def parse_field(raw: Column, kind: str) -> Column:

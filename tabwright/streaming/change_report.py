@@ -33,7 +33,7 @@ REPORT_SCHEMA = T.StructType(
 
 def report_batch(spark: SparkSession, archive: str, seen_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = valid_entries(batch, need_key=False).where(F.col("change_time").isNotNull()).withColumn("change_date", F.to_date("change_time"))
+        entries = valid_entries(batch, need_key=False, columns=["audit_id", "t_name", "operation_type", "change_time"]).where(F.col("change_time").isNotNull()).withColumn("change_date", F.to_date("change_time"))
         seen = read_if_exists(spark, seen_path, SEEN_SCHEMA)
         if seen is not None:
             earlier = seen.where(F.col(BATCH_COL) < batch_id).select("change_date", "audit_id")

@@ -2,9 +2,10 @@
 
 Every stream keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed micro-batch.  Jobs that write from ``foreachBatch``
-write each batch into its own ``batch_id`` partition with dynamic partition
-overwrite: when Spark replays a batch after a failure, the replay replaces
-that batch's earlier output instead of adding to it.
+write each batch into its own ``batch_id=<id>`` folder in overwrite mode:
+when Spark replays a batch after a failure, the replay replaces that batch's
+earlier output instead of adding to it.  Readers see ``batch_id`` as a
+partition column, so earlier batches can be selected by folder.
 """
 
 from __future__ import annotations
@@ -27,12 +28,11 @@ def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str = "
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` (replays overwrite, never append twice)."""
-    from pyspark.sql import functions as F
-
-    out = df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-    cols = [*(partition_by or []), BATCH_COL]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    """Write one micro-batch's rows into folder ``batch_id=<id>`` (a replay overwrites it, never appends twice)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
