@@ -21,9 +21,9 @@ from tabwright.operators.integrity import ColumnRule, column_violations, foreign
 from tabwright.operators.mutations import change_rows, delete_by_key, update_by_key
 from tabwright.operators.sequence import time_bucket, with_neighbors, with_ordinal
 from tabwright.plans.audit import purge_after
-from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries
+from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, valid_entries
 from tabwright.session import store_path
-from tabwright.sources.schemas import AUDIT_LOG, SCHEMAS
+from tabwright.sources.schemas import SCHEMAS
 from tabwright.sources.tables import TableStore, read_table
 
 # Example parameters for the job entry points.
@@ -35,9 +35,9 @@ DEFAULT_OFFSET_MS = 7_776_000_000  # ninety days
 # --------------------------------------------------------------------------- restore
 
 
-def restore_shop_table(log: DataFrame, current: DataFrame, table: ShopTable, t: str | dt.datetime) -> DataFrame:
+def restore_shop_table(log: DataFrame, current: DataFrame, table: ShopTable, t: str | dt.datetime, prevalidated: DataFrame | None = None) -> DataFrame:
     """``table`` as it was at ``t``; a change made exactly at ``t`` counts as done."""
-    entries = decoded_entries(log, table)
+    entries = decoded_entries(log, table, prevalidated)
     return restore_as_of(current.select(*table.columns), entries, table.key, "change_time", "audit_id", ts_lit(t), op_col="op")
 
 
@@ -60,9 +60,21 @@ def restore_order_items_as_of(spark: SparkSession, base: str, t: str | dt.dateti
     return _restore_job(spark, base, ORDER_ITEMS, t)
 
 
-def restore_shop(spark: SparkSession, base: str, t: str | dt.datetime) -> dict[str, DataFrame]:
+def restore_shop(spark: SparkSession, base: str, t: str | dt.datetime, shared: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All three shop tables at ``t``; the log is validated and de-duplicated once for the three.
+
+    Only entries after ``t`` can change a restored row.  Within one query the
+    three restores reuse the same shuffle; a caller running several actions
+    can pass ``shared`` (see ``entries_after``) cached.
+    """
     log = read_table(spark, base, "audit_log")
-    return {name: restore_shop_table(log, read_table(spark, base, SHOP_TABLES[name].source), SHOP_TABLES[name], t) for name in TABLE_ORDER}
+    after = shared if shared is not None else entries_after(log, t)
+    return {name: restore_shop_table(log, read_table(spark, base, SHOP_TABLES[name].source), SHOP_TABLES[name], t, after) for name in TABLE_ORDER}
+
+
+def entries_after(log: DataFrame, t: str | dt.datetime) -> DataFrame:
+    """Valid, de-duplicated entries of the shop tables with change time after ``t``."""
+    return valid_entries(log).where(F.col("change_time") > ts_lit(t))
 
 
 def shop_orphans(restored: dict[str, DataFrame]) -> DataFrame:
@@ -89,21 +101,21 @@ def rollback_shop(spark: SparkSession, base: str, t: str | dt.datetime, store: T
     A failure before the commit leaves the previous versions current.
     """
     store = store or TableStore(spark, store_path(spark, "shop"))
-    restored = restore_shop(spark, base, t)
+    shared = entries_after(read_table(spark, base, "audit_log"), t).persist()
+    restored = restore_shop(spark, base, t, shared)
     paths = {}
     for name in TABLE_ORDER:
         paths[SHOP_TABLES[name].source] = store.write_version(restored[name], SHOP_TABLES[name].source)
     written = {name: spark.read.schema(SCHEMAS[SHOP_TABLES[name].source]).parquet(paths[SHOP_TABLES[name].source]) for name in TABLE_ORDER}
     log = read_table(spark, base, "audit_log")
     paths["audit_log"] = store.write_version(purge_after(log, t), "audit_log")
-    purged_log = spark.read.schema(AUDIT_LOG).parquet(paths["audit_log"])
 
     orphans = shop_orphans(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("orphans"))
     rows = None
     for i, name in enumerate(TABLE_ORDER):
         counted = written[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.lit(i).alias("_order"), "rows")
         rows = counted if rows is None else rows.unionByName(counted)
-    purged = log.count() - purged_log.count()
+    purged = log.where(F.col("change_time") > ts_lit(t)).count()
     summary = (
         rows.join(orphans, on="table_name", how="left")
         .select("table_name", "_order", F.col("rows").cast("bigint"), F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"), F.lit(purged).cast("bigint").alias("purged"))
@@ -113,6 +125,7 @@ def rollback_shop(spark: SparkSession, base: str, t: str | dt.datetime, store: T
     # Checks run on the written versions before anything becomes current.
     result = summary.collect()
     store.commit(paths)
+    shared.unpersist()
     return spark.createDataFrame(result, "table_name string, rows bigint, orphans bigint, purged bigint")
 
 

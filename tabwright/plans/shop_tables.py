@@ -123,15 +123,19 @@ def typed_values(table: ShopTable, parts: str = "_parts", payload: str = "change
     return typed, F.col(parts).isNotNull(), parses
 
 
-def decoded_entries(log: DataFrame, table: ShopTable) -> DataFrame:
+def decoded_entries(log: DataFrame, table: ShopTable, prevalidated: DataFrame | None = None) -> DataFrame:
     """Valid entries of ``table`` whose payload decodes, one row per audit id.
 
+    ``prevalidated`` may hold the output of ``valid_entries`` for all tables,
+    so jobs that decode several tables validate and de-duplicate the log once.
+
     Columns: ``audit_id, <key>, op, change_time`` and the typed image columns.
     Entries that do not decode are dropped by exploding a zero-or-one element
     array rather than by a filter, so the optimizer cannot copy the regular
     expression into a pushed-down predicate.
     """
-    entries = valid_entries(log, [table.log_name]).where(F.col("changed_data").isNotNull())
+    entries = prevalidated if prevalidated is not None else valid_entries(log, [table.log_name])
+    entries = entries.where((F.col("t_name") == table.log_name) & F.col("changed_data").isNotNull())
     base = entries.select("audit_id", F.col("pk").alias(table.key), F.col("operation_type").alias("op"), "change_time", "changed_data")
     with_parts = with_payload_parts(base, table)
     typed, labels_ok, parses = typed_values(table)
