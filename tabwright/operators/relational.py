@@ -9,6 +9,7 @@ and expression strings are Spark SQL and are trusted input.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -58,6 +59,33 @@ def select_query(
     return df.select(*[F.expr(c) for c in select_columns])
 
 
+def select_request(tables: Mapping[str, DataFrame], request: str | Mapping) -> DataFrame:
+    """Run a select request given as JSON (or a parsed mapping) with the fields of ``select_query``.
+
+    Fields: ``tables`` (aliases, in join order), ``select_columns``, and
+    optionally ``join_conditions``, ``where_conditions``, ``subquery_conditions``
+    (objects with ``column``, ``table`` alias, ``value`` and optional ``where``)
+    and ``group_by``.  The request itself is a few fields parsed on the driver;
+    the tables are never brought there.
+    """
+    fields = json.loads(request) if isinstance(request, str) else dict(request)
+    chosen = {alias: tables[alias] for alias in fields["tables"]}
+    subqueries = []
+    for sub in fields.get("subquery_conditions", []):
+        query = tables[sub["table"]]
+        if sub.get("where"):
+            query = query.where(F.expr(sub["where"]))
+        subqueries.append(InSubquery(sub["column"], query, sub["value"]))
+    return select_query(
+        chosen,
+        fields["select_columns"],
+        fields.get("join_conditions", []),
+        fields.get("where_conditions", []),
+        subqueries,
+        fields.get("group_by", []),
+    )
+
+
 _AGGREGATES = ("sum(", "avg(", "count(", "min(", "max(")
 
 
@@ -72,6 +100,18 @@ def _output_name(expr: str) -> str:
     return expr.split(".")[-1].strip()
 
 
+def lookup_by_key(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` for each requested key, plus ``matches`` (0 for a key that is not found).
+
+    Every match is returned (a repeated key gives several rows); a missing
+    key gives one row with null columns and ``matches`` 0.
+    """
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    counts = df.join(wanted, on=key, how="left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("matches"))
+    found = wanted.join(counts, on=key, how="left").select(key, F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"))
+    return found.join(df, on=key, how="left")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Row 1 of ``row_number() over (partition by keys order by order)``.
 

@@ -268,3 +268,16 @@ def approx_changed_keys(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_distinct_changed_keys_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Cheap estimate of how many keys of each shop table changed per day."""
     return approx_changed_keys(read_table(spark, base, "audit_log"))
+
+
+def quarantine_summary(log: DataFrame) -> DataFrame:
+    """Invalid log rows per normalised table name and first failed rule, copies counted as received."""
+    _, quarantine = split_log(log)
+    return quarantine.groupBy(F.upper(F.trim("table_name")).alias("table_name"), "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("audit_id").alias("distinct_ids")
+    )
+
+
+def audit_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """What the ingest would quarantine, and why: rows per table and reason, to watch log quality."""
+    return quarantine_summary(read_table(spark, base, "audit_log"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.money import is_even_number, parity_verdict
-from tabwright.functions.text import sql_integer_literal, sql_string_literal, sql_timestamp_literal
 from tabwright.functions.time import resolve_target, ts_lit
 from tabwright.operators.history import restore_as_of
 from tabwright.operators.integrity import ColumnRule, column_violations, foreign_key_violations
@@ -23,6 +22,7 @@ from tabwright.operators.sequence import time_bucket, with_neighbors, with_ordin
 from tabwright.plans.audit import purge_after
 from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, valid_entries
 from tabwright.session import store_path
+from tabwright.sources.export import insert_statements
 from tabwright.sources.schemas import SCHEMAS
 from tabwright.sources.tables import TableStore, read_table
 
@@ -320,23 +320,9 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- export
 
 
-CUSTOMER_INSERT_PREFIX = "INSERT INTO shop_customers (customer_id, full_name, status_code, created_at) VALUES ("
-
-
 def customer_insert_statements(customers: DataFrame) -> DataFrame:
     """One ``INSERT`` statement per customer row, with quotes doubled and nulls as ``NULL``."""
-    statement = F.concat(
-        F.lit(CUSTOMER_INSERT_PREFIX),
-        sql_integer_literal("customer_id"),
-        F.lit(", "),
-        sql_string_literal("full_name"),
-        F.lit(", "),
-        sql_integer_literal("status_code"),
-        F.lit(", "),
-        sql_timestamp_literal("created_at"),
-        F.lit(");"),
-    )
-    return customers.select("customer_id", statement.alias("statement"))
+    return insert_statements(customers.select(*CUSTOMERS.columns), "shop_customers", key="customer_id")
 
 
 def export_insert_statements(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.text import datetime_text, encode_payload, number_text
 from tabwright.functions.parsing import label_parts, part_value, parses_or_empty, strict_bigint, strict_decimal, strict_timestamp
 
 
@@ -142,3 +143,24 @@ def decoded_entries(log: DataFrame, table: ShopTable, prevalidated: DataFrame |
     image = F.struct(F.col("audit_id"), F.col(table.key), F.col("op"), F.col("change_time"), *typed)
     kept = with_parts.select(F.explode(F.when(labels_ok & parses, F.array(image))).alias("_e"))
     return kept.select("_e.*")
+
+
+def encode_image(df: DataFrame, table: ShopTable, payload: str = "changed_data") -> DataFrame:
+    """Add the text image of ``table``'s columns, the way the row triggers write it.
+
+    Dates print as ``YYYY-MM-DD HH:MM:SS``, numbers without trailing zeros or
+    a leading zero, a null as nothing; text is copied without escaping.
+    """
+    fields = []
+    for name, kind in table.fields:
+        c = F.col(name)
+        if kind == "ts":
+            text = datetime_text(c)
+        elif kind == "money":
+            text = number_text(c)
+        elif kind == "int":
+            text = c.cast("string")
+        else:
+            text = c
+        fields.append((name, text))
+    return df.withColumn(payload, encode_payload(fields))
