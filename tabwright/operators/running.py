@@ -38,9 +38,11 @@ def with_prior_max(df: DataFrame, order_col: str, value_col: str, name: str = "p
     ``order_col`` must be unique (deduplicate first); rows with a null value
     or order are expected to be removed by the caller.
     """
-    tagged, _ = add_range_buckets(df, order_col, rows_per_range)
+    tagged, ranges = add_range_buckets(df, order_col, rows_per_range)
     inside = Window.partitionBy(RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_in_range", F.max(value_col).over(inside))
+    if ranges == 1:
+        return tagged.withColumnRenamed("_in_range", name).drop(RANGE)
     totals = tagged.groupBy(RANGE).agg(F.max(value_col).alias("_range_max"))
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(RANGE, F.max("_range_max").over(earlier).alias("_carry"))
