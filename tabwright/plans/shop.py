@@ -188,6 +188,16 @@ def customer_version_history(spark: SparkSession, base: str) -> DataFrame:
     return version_history(read_table(spark, base, "audit_log"), read_table(spark, base, "shop_customers"), CUSTOMERS)
 
 
+def order_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every order (customer, date, comment, amount) with its validity interval."""
+    return version_history(read_table(spark, base, "audit_log"), read_table(spark, base, "shop_orders"), ORDERS)
+
+
+def order_item_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every order item with its validity interval."""
+    return version_history(read_table(spark, base, "audit_log"), read_table(spark, base, "shop_order_items"), ORDER_ITEMS)
+
+
 def noop_update_entries(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
     """Update entries whose before image equals the row after the update (nulls equal)."""
     key, labels = table.key, table.labels
@@ -346,7 +356,8 @@ def update_customers(spark: SparkSession, customers: DataFrame, updates: DataFra
     new_table, affected, updated = update_by_key(customers, updates, "customer_id", ["status_code"])
     changes = change_rows(updated, "shop_customers", "U", "customer_id", F.col("old"), F.col("new"), ts_lit(now), F.lit(user))
     paths = {"shop_customers": store.write_version(new_table, "shop_customers"), "shop_customers_changes": store.write_version(changes, "shop_customers_changes")}
-    store.commit(paths)
+    logged = spark.read.parquet(paths["shop_customers_changes"]).count()
+    store.commit(paths, {"rows_updated": logged})
     return affected
 
 
@@ -359,5 +370,6 @@ def delete_items(spark: SparkSession, items: DataFrame, keys: DataFrame, now: st
     remaining, affected, deleted = delete_by_key(items, keys, "order_item_id")
     changes = change_rows(deleted, "shop_order_items", "D", "order_item_id", F.struct(*[F.col(c) for c in items.columns]), None, ts_lit(now), F.lit(user))
     paths = {"shop_order_items": store.write_version(remaining, "shop_order_items"), "shop_order_items_changes": store.write_version(changes, "shop_order_items_changes")}
-    store.commit(paths)
+    logged = spark.read.parquet(paths["shop_order_items_changes"]).count()
+    store.commit(paths, {"rows_deleted": logged})
     return affected

@@ -82,7 +82,8 @@ def raise_department_salaries(spark: SparkSession, base: str, store: TableStore
     new_table, hits = raise_salaries(read_table(spark, base, "employees"), 10, 1500, 5)
     store = store or TableStore(spark, store_path(spark, "staff"))
     path = store.write_version(new_table, "employees")
-    store.commit({"employees": path})
+    affected = hits.count()
+    store.commit({"employees": path}, {"rows_affected": affected})
     return hits
 
 
@@ -98,7 +99,7 @@ def delete_low_salaries(spark: SparkSession, base: str, store: TableStore | None
     remaining, deleted = delete_salaries(read_table(spark, base, "employees"), 1000, 20)
     store = store or TableStore(spark, store_path(spark, "staff"))
     path = store.write_version(remaining, "employees")
-    store.commit({"employees": path})
+    store.commit({"employees": path}, {"rows_deleted": deleted.count()})
     return deleted
 
 
@@ -139,11 +140,11 @@ def insert_employees(spark: SparkSession, employees: DataFrame, request: DataFra
     inserted = insert_rows(employees, request, "emp_id", "_position", {"hired_at": ts_lit(now)})
     store = store or TableStore(spark, store_path(spark, "staff"))
     path = store.write_version(employees.unionByName(inserted), "employees")
-    store.commit({"employees": path})
     stored = spark.read.schema(EMPLOYEES).parquet(path)
-    keys = inserted.select("emp_id")
-    rows = stored.join(keys, on="emp_id", how="left_semi")
-    return rows, rows.count()
+    rows = stored.join(inserted.select("emp_id"), on="emp_id", how="left_semi")
+    count = rows.count()
+    store.commit({"employees": path}, {"rows_inserted": count})
+    return rows, count
 
 
 # --------------------------------------------------------------------------- DDL requests

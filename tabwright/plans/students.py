@@ -175,7 +175,7 @@ def student_cascade_delete(
     paths = {"study_groups": store.write_version(survivors_g, "study_groups"), "students": store.write_version(survivors_s, "students")}
     log_path = store.write_version(log_rows, "student_delete_log")
     paths["student_delete_log"] = log_path
-    store.commit(paths)
+    store.commit(paths, {"students_deleted": spark.read.parquet(log_path).count()})
     return spark.read.schema(log_rows.schema).parquet(log_path).select("action_type", "old_id", "old_name", "old_group_id")
 
 

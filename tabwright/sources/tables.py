@@ -10,6 +10,7 @@ or not at all: readers resolve a table through the newest commit that names it.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +26,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or glob) of Parquet files of table ``name`` as a file stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("table_name", T.StringType()),
         T.StructField("version_path", T.StringType()),
+        T.StructField("note", T.StringType()),
     ]
 )
 
@@ -62,14 +56,25 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def commit(self, versions: dict[str, str]) -> str:
-        """Make all ``versions`` current at once: one single-file append to the commit log."""
+    def commit(self, versions: dict[str, str], note: dict | None = None) -> str:
+        """Make all ``versions`` current at once: one single-file append to the commit log.
+
+        ``note`` (for example ``{"rows_affected": 12}``) is stored with the
+        commit as JSON, so what a change did stays next to what it wrote.
+        """
         commit_id = f"{dt.datetime.now(dt.UTC).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        rows = [(commit_id, now, table, path) for table, path in sorted(versions.items())]
+        text = json.dumps(note, sort_keys=True) if note else None
+        rows = [(commit_id, now, table, path, text) for table, path in sorted(versions.items())]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_log())
         return commit_id
 
+    def last_note(self, table: str) -> dict | None:
+        """The note stored with the newest commit of ``table``."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_log())
+        row = log.where(F.col("table_name") == table).orderBy(F.col("commit_id").desc()).select("note").first()
+        return json.loads(row[0]) if row and row[0] else None
+
     def current_path(self, table: str) -> str | None:
         """Path of the newest committed version of ``table``, or None."""
         try:
