@@ -1,11 +1,12 @@
 """Walks over dependency edges (child -> parent) as rounds of joins.
 
 Recursive CTEs in Spark accept only ``UNION ALL`` and stop at a fixed depth,
-which suits neither cyclic graphs nor shortest distances.  These walks run
-one distributed join per level from a driver loop; only the loop's stop test
-(is anything new?) reaches the driver.  Each round's result is cached and
-every few rounds a reliable checkpoint cuts the lineage, so neither the plan
-nor a recomputation after a lost executor grows with the depth.
+which suits neither cyclic graphs nor shortest distances.  These walks square
+the path relation each round (paths of up to 2, 4, 8, ... edges), so the
+number of rounds grows with the logarithm of the depth.  Only the loop's stop
+test (did anything change?) reaches the driver.  Each round's result is
+cached and every few rounds a reliable checkpoint cuts the lineage, so
+neither the plan nor a recomputation after a lost executor grows.
 """
 
 from __future__ import annotations
@@ -21,43 +22,52 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """Cache a round's result; lineage is cut by a checkpoint every few rounds."""
+    """Cache a round's result (materialised by the round's count); lineage is cut every few rounds."""
     return df.persist()
 
 
 CUT_EVERY = 4
 
 
-def transitive_closure(edges: DataFrame, src: str = "table_name", dst: str = "depends_on", max_rounds: int | None = None) -> DataFrame:
-    """All pairs ``(src, ancestor, distance)`` joined by a path of one or more edges.
+def _doubling(edges: DataFrame, pick, max_rounds: int | None) -> DataFrame:
+    """Closure ``(table_name, ancestor, distance)`` by repeated squaring in the (pick, +) semiring.
 
-    Breadth-first over pairs: the pairs first found in round ``d`` have
-    shortest distance ``d``.  Terminates on cycles because known pairs are
-    never extended twice.  Each round's new pairs are checkpointed, and the
-    closure is the union of those checkpointed pieces.
+    After round ``r`` every pair joined by a path of at most ``2**r`` edges is
+    present with the best (``min`` or ``max``) length among such paths, so the
+    loop ends after about ``log2(depth) + 1`` rounds; it stops when a round
+    changes nothing.  ``max`` is only meaningful on acyclic edges.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = _cut(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct())
-    frontier = e.select(F.col("_s").alias("table_name"), F.col("_d").alias("ancestor"), F.lit(1).alias("distance"))
-    pieces = [frontier]
-    closure = frontier
-    distance = 1
-    while max_rounds is None or distance < max_rounds:
-        hop = e.select(F.col("_s").alias("_hop_from"), F.col("_d").alias("_hop_to"))
-        step = frontier.join(hop, F.col("ancestor") == F.col("_hop_from")).select("table_name", F.col("_hop_to").alias("ancestor")).distinct()
-        fresh = step.join(closure.select("table_name", "ancestor"), on=["table_name", "ancestor"], how="left_anti").withColumn("distance", F.lit(distance + 1))
-        fresh = _cut(fresh) if distance % CUT_EVERY == 0 else _keep(fresh)
-        if fresh.isEmpty():
+    closure = _cut(
+        edges.select(F.col("table_name"), F.col("depends_on").alias("ancestor"), F.lit(1).alias("distance"))
+        .where(F.col("table_name").isNotNull() & F.col("ancestor").isNotNull())
+        .distinct()
+    )
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
+        left = closure.select(F.col("table_name"), F.col("ancestor").alias("_mid"), F.col("distance").alias("_d1"))
+        right = closure.select(F.col("table_name").alias("_mid"), F.col("ancestor"), F.col("distance").alias("_d2"))
+        longer = left.join(right, on="_mid").select("table_name", "ancestor", (F.col("_d1") + F.col("_d2")).alias("distance"))
+        merged = closure.unionByName(longer).groupBy("table_name", "ancestor").agg(pick("distance").alias("distance"))
+        merged = _cut(merged) if rounds % CUT_EVERY == 0 else _keep(merged)
+        changed = merged.join(closure, on=["table_name", "ancestor", "distance"], how="left_anti").count()
+        closure = merged
+        if changed == 0:
             break
-        distance += 1
-        pieces.append(fresh)
-        closure = closure.unionByName(fresh)
-        if len(pieces) % CUT_EVERY == 0:
-            closure = _cut(closure)
-        frontier = fresh
     return closure
 
 
+def transitive_closure(edges: DataFrame, src: str = "table_name", dst: str = "depends_on", max_rounds: int | None = None) -> DataFrame:
+    """All pairs ``(table_name, ancestor, distance)`` joined by a path of one or more edges.
+
+    ``distance`` is the fewest edges on such a path.  Cycles are fine: a
+    table on a cycle is its own ancestor, and shortest distances stop
+    improving, which ends the loop.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    return _doubling(edges.select(F.col(src).alias("table_name"), F.col(dst).alias("depends_on")), F.min, max_rounds)
+
+
 def cycle_components(closure: DataFrame) -> DataFrame:
     """Tables on a cycle, with their strongly connected component's smallest name and size.
 
@@ -76,35 +86,17 @@ def cycle_components(closure: DataFrame) -> DataFrame:
 def peel_levels(nodes: DataFrame, edges: DataFrame, node: str = "table_name", child: str = "table_name", parent: str = "depends_on") -> DataFrame:
     """Level of each node of an acyclic graph: 0 without parents, else 1 + the largest parent level.
 
-    Kahn-style peeling: round ``r`` removes the nodes whose parents are all
-    gone, and that round number is exactly the longest path to a root.
-    Nodes left when nothing more can be peeled (cycles) are not returned.
+    The level is the longest path from the node to a root, found as a
+    longest-distance closure over the edges among ``nodes`` (which must be
+    closed under parents and free of cycles).
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    remaining = _cut(nodes.select(F.col(node).alias("_n")).distinct())
-    live_edges = _cut(
-        edges.select(F.col(child).alias("_c"), F.col(parent).alias("_p"))
-        .join(remaining.withColumnRenamed("_n", "_c"), on="_c", how="left_semi")
-        .join(remaining.withColumnRenamed("_n", "_p"), on="_p", how="left_semi")
-        .distinct()
+    ensure_checkpoint_dir(nodes.sparkSession)
+    members = nodes.select(F.col(node).alias("_n")).distinct()
+    inside = (
+        edges.select(F.col(child).alias("table_name"), F.col(parent).alias("depends_on"))
+        .join(members.withColumnRenamed("_n", "table_name"), on="table_name", how="left_semi")
+        .join(members.withColumnRenamed("_n", "depends_on"), on="depends_on", how="left_semi")
     )
-    pieces = []
-    level = 0
-    while True:
-        ready = remaining.join(live_edges.select(F.col("_c").alias("_n")), on="_n", how="left_anti")
-        ready = _cut(ready) if level % CUT_EVERY == CUT_EVERY - 1 else _keep(ready)
-        if ready.isEmpty():
-            break
-        pieces.append(ready.select(F.col("_n").alias(node), F.lit(level).alias("level")))
-        remaining = remaining.join(ready, on="_n", how="left_anti")
-        live_edges = live_edges.join(ready.withColumnRenamed("_n", "_p"), on="_p", how="left_anti")
-        if len(pieces) % CUT_EVERY == 0:
-            remaining, live_edges = _cut(remaining), _cut(live_edges)
-        level += 1
-    if not pieces:
-        return spark.createDataFrame([], f"{node} string, level int")
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+    longest = _doubling(inside, F.max, None).groupBy("table_name").agg(F.max("distance").alias("_depth"))
+    out = members.join(longest, members["_n"] == longest["table_name"], "left")
+    return out.select(F.col("_n").alias(node), F.coalesce("_depth", F.lit(0)).cast("int").alias("level"))
