@@ -3,9 +3,10 @@
 Two schemas of a data-dictionary export are compared as tables: objects
 only in development (to create), only in production (to drop), and tables
 whose column list changed.  Foreign keys give child -> parent edges; the
-tables to create are ordered parents first by peeling the edge graph one
-level per round, and tables on or behind a cycle are set apart.  Every step
-is a DataFrame job, so one run can cover a warehouse's whole metadata.
+tables to create are ordered parents first by their longest path to a root
+(a closure computed by path doubling), and tables on or behind a cycle are
+set apart.  Every step is a DataFrame job, so one run can cover a
+warehouse's whole metadata.
 """
 
 from __future__ import annotations
@@ -114,12 +115,14 @@ class SchemaDiff:
             .join(changed_names.withColumn("changed", F.lit(True)), on="table_name", how="left")
             .join(on_cycle.withColumn("on_cycle", F.lit(True)), on="table_name", how="left")
         )
-        return flagged.select(
+        result = flagged.select(
             "table_name",
             F.col("level").cast("int"),
             F.coalesce("changed", F.lit(False)).alias("changed"),
             F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"),
         )
+        # The order feeds the CREATE statements and the plan; store it once.
+        return result.checkpoint(eager=True)
 
     # ----------------------------------------------------------------- DDL
 

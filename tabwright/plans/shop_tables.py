@@ -72,18 +72,32 @@ def valid_entries(log: DataFrame, tables: list[str] | None = None, need_time: bo
 
     Returns ``audit_id, t_name, pk, operation_type, changed_data, change_time``
     (or just ``columns``) with exact copies collapsed to one row.  Asking for
-    fewer columns keeps payloads out of the de-duplication shuffle.
+    fewer columns keeps payloads out of the de-duplication shuffle.  Given
+    the clean log written by the ingest instead of the raw log, validation
+    and de-duplication are skipped, since every stored row already passed.
     """
+    keep = columns or ["audit_id", "t_name", "pk", "operation_type", "changed_data", "change_time"]
+    if is_clean_log(log):
+        # Already validated and de-duplicated by the ingest; the table filter
+        # prunes the table_name folders and no shuffle is needed.
+        clean = log.where(F.col("table_name").isin(tables or TABLE_ORDER)).withColumnRenamed("table_name", "t_name")
+        if need_time:
+            clean = clean.where(F.col("change_time").isNotNull())
+        return clean.select(*keep)
     checked = with_entry_checks(log)
     wanted = F.col("t_name").isin(tables or TABLE_ORDER) & F.col("_op_ok")
     if need_key:
         wanted = wanted & F.col("_pk_ok")
     if need_time:
         wanted = wanted & F.col("change_time").isNotNull()
-    keep = columns or ["audit_id", "t_name", "pk", "operation_type", "changed_data", "change_time"]
     return checked.where(wanted).select(*keep).distinct()
 
 
+def is_clean_log(log: DataFrame) -> bool:
+    """True for the ingested log (parsed ``pk`` and ``change_date`` columns) rather than the raw one."""
+    return "pk" in log.columns and "change_date" in log.columns and "pk_value" not in log.columns
+
+
 def parse_field(raw: Column, kind: str) -> Column:
     if kind == "text":
         return raw

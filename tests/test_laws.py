@@ -146,3 +146,14 @@ def test_staff_request_sequence(spark, scratch):
     read_table(spark, str(base), "departments").write.parquet(str(summary_base / "departments.parquet"))
     summary = {r.dept_name: (r.total_salary, r.avg_salary) for r in staff.department_salary_summary(spark, str(summary_base)).collect()}
     assert summary == {"Sales": (Decimal("4125.00"), 1375.0), "IT": (Decimal("2000.00"), 2000.0)}
+
+
+def test_jobs_on_the_clean_log_equal_jobs_on_the_raw_log(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "audit_log")
+    clean_path = str(scratch / "clean")
+    clean, _ = audit.split_log(raw)
+    audit.write_clean_log(clean, clean_path)
+    stored = audit.read_clean_log(spark, clean_path)
+    assert rows(audit.key_history(stored)) == rows(audit.key_history(raw))
+    assert rows(audit.activity_by_day(stored)) == rows(audit.activity_by_day(raw))
+    assert rows(audit.decode_audit(stored, CUSTOMERS)) == rows(audit.decode_audit(raw, CUSTOMERS).where(F.col("change_time").isNotNull()))
