@@ -25,13 +25,17 @@ QUARANTINE_STORE = with_batch(QUARANTINE)
 
 def ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean, quarantine = split_log(batch)
+        rows = batch.persist()  # read the batch's files once for both outputs
+        clean, quarantine = split_log(rows)
         stored = read_if_exists(spark, clean_path, CLEAN_STORE)
         if stored is not None:
             earlier = stored.where(F.col(BATCH_COL) < batch_id).select("table_name", "change_date", "audit_id")
             clean = clean.join(earlier, on=["table_name", "change_date", "audit_id"], how="left_anti")
-        write_batch(clean.select(*CLEAN_AUDIT_LOG.fieldNames()), clean_path, batch_id, ["table_name", "change_date"])
+        # Contiguous table/day slices per task, as in the batch ingest.
+        laid_out = clean.select(*CLEAN_AUDIT_LOG.fieldNames()).repartitionByRange("table_name", "change_date", "audit_id")
+        write_batch(laid_out, clean_path, batch_id, ["table_name", "change_date"])
         write_batch(quarantine, quarantine_path, batch_id)
+        rows.unpersist()
 
     return handle
 

@@ -40,7 +40,8 @@ def report_batch(spark: SparkSession, archive: str, seen_path: str):
             entries = entries.join(earlier, on=["change_date", "audit_id"], how="left_anti")
         entries = entries.persist()
         write_batch(with_all_tables(spark, count_changes(entries)), archive, batch_id)
-        write_batch(entries.select("audit_id", "change_date"), seen_path, batch_id, ["change_date"])
+        seen_ids = entries.select("audit_id", "change_date").repartitionByRange("change_date", "audit_id")
+        write_batch(seen_ids, seen_path, batch_id, ["change_date"])
         entries.unpersist()
 
     return handle
