@@ -51,6 +51,8 @@ def _doubling(edges: DataFrame, pick, max_rounds: int | None) -> DataFrame:
         merged = closure.unionByName(longer).groupBy("table_name", "ancestor").agg(pick("distance").alias("distance"))
         merged = _cut(merged) if rounds % CUT_EVERY == 0 else _keep(merged)
         changed = merged.join(closure, on=["table_name", "ancestor", "distance"], how="left_anti").count()
+        # The count materialised the new round, so the previous one can go.
+        closure.unpersist()
         closure = merged
         if changed == 0:
             break
