@@ -58,7 +58,9 @@ def with_neighbors(
     if next_name:
         base = base.withColumn("_next_in", F.lead("_row").over(inner))
 
-    summary = base.groupBy(*keys, BUCKET).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    # Only the bucket ends a caller needs: the first row feeds "next", the last row "prev".
+    ends = ([F.min("_row").alias("_first")] if next_name else []) + ([F.max("_row").alias("_last")] if prev_name else [])
+    summary = base.groupBy(*keys, BUCKET).agg(*ends)
     across = Window.partitionBy(*keys).orderBy(BUCKET)
     cols = [*keys, BUCKET]
     if prev_name:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -65,8 +66,6 @@ def _log(spark, rows):
 
 
 def test_decode_takes_last_label_occurrence_and_round_trips(spark):
-    import datetime as dt
-
     t = dt.datetime(2025, 5, 3, 9, 40)
     # Payloads made up for the test: comments holding commas, '=' and a later label's name.
     payloads = [
@@ -96,10 +95,38 @@ def test_decode_takes_last_label_occurrence_and_round_trips(spark):
 
 
 def test_decode_customers_keeps_text_exactly(spark):
-    import datetime as dt
-
     t = dt.datetime(2025, 1, 1)
     # Names made up for the test.
     rows = [(1, "CUSTOMERS", "1", "full_name=  Smith, John , status_code=-1, created_at=2023-01-02 08:00:00", "U", t)]
     r = decoded_entries(_log(spark, rows), CUSTOMERS).first()
     assert r.full_name == "  Smith, John " and r.status_code == -1
+
+
+def test_random_text_round_trips_through_encode_and_decode(spark):
+    import random
+
+    from tabwright.plans.shop_tables import SHOP_TABLES, encode_image
+
+    rng = random.Random(17)
+    # Adversarial text made up for the test: separators, labels of later fields, '=' and Unicode.
+    pieces = [",", ", ", "=", " ", "amount=", ", amount=", ", qty=", ", created_at=", ", status_code=", "Ёж", "x", "\n", "'", "%"]
+
+    def text():
+        return "".join(rng.choice(pieces) for _ in range(rng.randint(1, 8))).strip() or "x"
+
+    t0 = dt.datetime(2025, 1, 1, 12, 30, 45)
+    tables = {
+        "CUSTOMERS": [(i, text(), rng.choice([None, -1, 0, 4]), rng.choice([None, t0])) for i in range(200)],
+        "ORDERS": [(i, rng.choice([None, 7]), rng.choice([None, t0]), rng.choice([None, text()]), rng.choice([None, Decimal("0.50"), Decimal("-3.00"), Decimal("1234.56")])) for i in range(200)],
+        "ORDER_ITEMS": [(i, rng.choice([None, 3]), rng.choice([None, text()]), rng.choice([None, 2]), rng.choice([None, t0])) for i in range(200)],
+    }
+    types = {"text": "string", "int": "bigint", "ts": "timestamp_ntz", "money": "decimal(18,2)"}
+    for name, rows in tables.items():
+        table = SHOP_TABLES[name]
+        schema = ", ".join([f"{table.key} bigint"] + [f"{n} {types[k]}" for n, k in table.fields])
+        images = spark.createDataFrame(rows, schema)
+        log = encode_image(images, table).select(
+            F.col(table.key).alias("audit_id"), F.lit(name).alias("table_name"), F.col(table.key).cast("string").alias("pk_value"), "changed_data", F.lit("U").alias("operation_type"), F.lit(t0).cast("timestamp_ntz").alias("change_time")
+        )
+        decoded = decoded_entries(log, table).select(table.key, *table.labels)
+        assert sorted(map(tuple, decoded.collect()), key=str) == sorted(map(tuple, images.collect()), key=str)
