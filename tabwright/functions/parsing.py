@@ -80,14 +80,3 @@ def part_value(parts: Column, payload: Column, labels: list[str], index: int) ->
     exact = F.size(parts) == F.lit(len(labels))
     value = F.when(parts.isNull(), F.lit(None)).when(exact, F.element_at(parts, index + 1)).otherwise(F.regexp_extract(payload, label_pattern(labels), index + 1))
     return F.nullif(value, F.lit(""))
-
-
-def label_values(payload: Column, labels: list[str]) -> dict[str, Column]:
-    """Raw text of each label's value; an empty value is null."""
-    pattern = label_pattern(labels)
-    return {label: F.nullif(F.regexp_extract(payload, pattern, i + 1), F.lit("")) for i, label in enumerate(labels)}
-
-
-def has_labels(payload: Column, labels: list[str]) -> Column:
-    """True when the payload holds every label, in order, in ``label=value`` form."""
-    return F.coalesce(payload.rlike(label_pattern(labels)), F.lit(False))

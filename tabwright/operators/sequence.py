@@ -94,17 +94,3 @@ def with_ordinal(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(across), F.lit(0))).drop("_n")
     out = base.join(offsets, on=[*keys, BUCKET], how="inner")
     return out.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop("_rn", "_offset", BUCKET)
-
-
-def ordered_concat(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str, bucket: Column, name: str, sep: str = "") -> DataFrame:
-    """One row per key with ``value`` concatenated in ``order_cols`` order.
-
-    Each bucket is concatenated first (map-side sized pieces), then the
-    pieces are joined in bucket order, so no task sorts a whole hot key.
-    """
-    keys, order_cols = list(keys), list(order_cols)
-    base = df.withColumn(BUCKET, bucket)
-    items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order_cols], F.col(value).alias("_v"))))
-    pieces = base.groupBy(*keys, BUCKET).agg(F.array_join(F.transform(items, lambda x: x["_v"]), sep).alias("_piece"))
-    joined = F.array_sort(F.collect_list(F.struct(F.col(BUCKET), F.col("_piece"))))
-    return pieces.groupBy(*keys).agg(F.array_join(F.transform(joined, lambda x: x["_piece"]), sep).alias(name))

@@ -29,7 +29,6 @@ DEFAULT_CASCADE_PREFIX = "HIS-"
 DEFAULT_USER = "TABWRIGHT"
 
 STUDENT_COLUMNS = ["id", "name", "group_id"]
-OP_LETTER = {"INSERT": "I", "UPDATE": "U", "DELETE": "D"}
 
 
 def op_letter(action: Column) -> Column:
@@ -198,3 +197,20 @@ def user_activity(spark: SparkSession, base: str) -> DataFrame:
     return log.groupBy(F.upper(F.trim("user_name")).alias("user"), F.to_date("action_time").alias("action_date"), "action_type").agg(
         F.count(F.lit(1)).alias("changes")
     )
+
+
+# Example window for the change-capture job between two points in time.
+DEFAULT_BETWEEN = ("2025-03-01 00:00:00", "2025-05-01 00:00:00")
+
+
+def student_changes_between(spark: SparkSession, base: str, start: str | dt.datetime = DEFAULT_BETWEEN[0], end: str | dt.datetime = DEFAULT_BETWEEN[1]) -> DataFrame:
+    """Change rows that turn the students table at ``start`` into the table at ``end``.
+
+    Both snapshots come from the current rows and the log, so the net effect
+    of any window can be shipped to a copy of the table that stood at ``start``.
+    """
+    students, log = read_table(spark, base, "students"), read_table(spark, base, "student_log")
+    before = students_at(students, log, start, inclusive=False)
+    after = students_at(students, log, end, inclusive=False)
+    changes = capture_changes(before, after, "id", ["name", "group_id"])
+    return changes.select("id", "op", "old_name", "old_group_id", "new_name", "new_group_id")

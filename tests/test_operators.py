@@ -152,3 +152,17 @@ def test_capture_changes_applied_to_before_gives_after(spark):
         else:
             state[k] = (c.new_name, c.new_g)
     assert state == {r.id: (r.name, r.g) for r in after.collect()}
+
+
+def test_latest_per_key_top_n_and_set_operations(spark):
+    from tabwright.operators.relational import latest_per_key, set_minus, set_union, top_n_per_group
+
+    df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, 3, "c"), (2, 3, "d"), (3, None, "e")], "k bigint, t bigint, v string")
+    latest = {r.k: r.v for r in latest_per_key(df, ["k"], [F.col("t").desc_nulls_last(), F.col("v")]).collect()}
+    assert latest == {1: "b", 2: "c", 3: "e"}
+    top = sorted((r.k, r.rank, r.v) for r in top_n_per_group(df, ["k"], [F.col("t").desc_nulls_last(), F.col("v")], 1).collect())
+    assert top == [(1, 1, "b"), (2, 1, "c"), (3, 1, "e")]
+    a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "x bigint")
+    b = spark.createDataFrame([(2,), (3,)], "x bigint")
+    assert sorted(r.x for r in set_minus(a, b).collect() if r.x is not None) == [1] and set_minus(a, b).count() == 2
+    assert set_union(a, b).count() == 4
