@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class InSubquery:
-    """``column IN (SELECT value FROM query)``; a null never satisfies it."""
+    """``column [NOT] IN (SELECT value FROM query)``.
+
+    A null never satisfies ``IN``.  ``NOT IN`` follows SQL: a null column
+    value never passes, and a subquery holding a null lets no row pass.
+    """
 
     column: str
     query: DataFrame
     value: str
+    negate: bool = False
 
 
 def select_query(
@@ -51,8 +56,16 @@ def select_query(
         if cond and cond.strip():
             df = df.where(F.expr(cond))
     for sub in subquery_conditions:
-        values = sub.query.select(F.col(sub.value).alias("_in_value")).where(F.col("_in_value").isNotNull()).distinct()
-        df = df.join(values, F.expr(sub.column) == F.col("_in_value"), "left_semi")
+        values = sub.query.select(F.col(sub.value).alias("_in_value"))
+        if not sub.negate:
+            df = df.join(values.where(F.col("_in_value").isNotNull()).distinct(), F.expr(sub.column) == F.col("_in_value"), "left_semi")
+            continue
+        # NOT IN: drop matches and null column values; a null in the subquery
+        # empties the result (one boolean read by the driver decides that).
+        if not values.where(F.col("_in_value").isNull()).isEmpty():
+            df = df.limit(0)
+            continue
+        df = df.where(F.expr(sub.column).isNotNull()).join(values.distinct(), F.expr(sub.column) == F.col("_in_value"), "left_anti")
     if group_by:
         grouped = df.groupBy(*[F.expr(g) for g in group_by]).agg(*[F.expr(c) for c in select_columns if _is_aggregate(c)])
         return grouped.select(*[F.col(_output_name(c)) for c in select_columns])
@@ -75,7 +88,7 @@ def select_request(tables: Mapping[str, DataFrame], request: str | Mapping) -> D
         query = tables[sub["table"]]
         if sub.get("where"):
             query = query.where(F.expr(sub["where"]))
-        subqueries.append(InSubquery(sub["column"], query, sub["value"]))
+        subqueries.append(InSubquery(sub["column"], query, sub["value"], bool(sub.get("negate", False))))
     return select_query(
         chosen,
         fields["select_columns"],

@@ -67,3 +67,25 @@ def test_select_request_from_json(spark):
         }
     )
     assert sorted(map(tuple, select_request({"e": e, "d": d}, request).collect())) == [(1, "Sales"), (4, "Sales")]
+
+
+def test_not_in_subquery_follows_sql_null_rule(spark):
+    from tabwright.operators.relational import InSubquery, select_query
+
+    e = spark.createDataFrame([(1,), (2,), (None,)], "emp_id bigint")
+    sub = spark.createDataFrame([(2,)], "emp_id bigint")
+    with_null = spark.createDataFrame([(2,), (None,)], "emp_id bigint")
+    got = select_query({"e": e}, ["e.emp_id"], subquery_conditions=[InSubquery("e.emp_id", sub, "emp_id", negate=True)])
+    assert [r.emp_id for r in got.collect()] == [1]
+    none = select_query({"e": e}, ["e.emp_id"], subquery_conditions=[InSubquery("e.emp_id", with_null, "emp_id", negate=True)])
+    assert none.count() == 0
+
+
+def test_json_fields(spark):
+    from tabwright.functions.json import json_field, json_fields
+
+    # Requests made up for the test.
+    df = spark.createDataFrame([('{"query_type": "select", "table": "employees"}',), ('{"table": 5}',), (None,)], "request string")
+    got = json_fields(df, "request", ["query_type", "table"]).select("query_type", "table").collect()
+    assert [tuple(r) for r in got] == [("select", "employees"), (None, "5"), (None, None)]
+    assert df.select(json_field(F.col("request"), "table")).first()[0] == "employees"
