@@ -23,16 +23,21 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+# Bucket label patterns: the wall-clock time cut to the unit, sortable as text.
+BUCKET_PATTERNS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd HH", "minute": "yyyy-MM-dd HH:mm"}
+
+
 def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
     """Sortable, never-null bucket label of a timestamp.
 
-    Null times get the last bucket, so sequences order unknown times after
-    all known ones (ascending with nulls last, as in SQL databases).  Callers
-    order rows inside a bucket by the time column first, which is null for
-    every row of that last bucket.
+    The label formats the wall-clock time itself, so it does not depend on
+    the session time zone.  Null times get the last bucket, so sequences
+    order unknown times after all known ones (ascending with nulls last, as
+    in SQL databases).  Callers order rows inside a bucket by the time column
+    first, which is null for every row of that last bucket.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(F.date_format(F.date_trunc(unit, ts), "yyyy-MM-dd HH:mm:ss"), F.lit("~"))
+    return F.coalesce(F.date_format(ts, BUCKET_PATTERNS[unit]), F.lit("~"))
 
 
 def with_neighbors(

@@ -1,11 +1,12 @@
 """Hourly change counts per table and operation, kept current as the log streams in.
 
-Event time is the entry's ``change_time``; a watermark of six hours keeps
-windows open long enough for late entries, and copies are dropped with
+Event time is the entry's ``change_time``; a watermark of six hours bounds
+how long copies are remembered, and copies are dropped with
 ``dropDuplicatesWithinWatermark`` (a copy carries its original's time, so
-both fall inside the same watermark span).  The aggregation runs in update
-mode and every micro-batch writes the windows it changed; the current count
-of a window is the one written by the latest batch.
+both fall inside the same watermark span).  Entries later than that are
+dropped as too late.  The aggregation runs in update mode and every
+micro-batch writes the hours it changed; the current count of an hour is the
+one written by the latest batch.
 """
 
 from __future__ import annotations
@@ -36,13 +37,18 @@ def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
         "audit_id",
         normalised_table().alias("table_name"),
         "operation_type",
-        # Watermarks need a session-time timestamp; window starts are turned back
-        # into wall-clock time below.
+        "change_time",
+        # Watermarks need a session-time timestamp; it is used for nothing else.
         F.col("change_time").cast("timestamp").alias("event_time"),
     ).where(F.col("table_name").isin(TABLE_ORDER) & F.col("operation_type").isin(OPERATIONS) & F.col("event_time").isNotNull())
     once = valid.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["audit_id"])
-    counts = once.groupBy(F.window("event_time", "1 hour").alias("w"), "table_name", "operation_type").agg(F.count(F.lit(1)).alias("changes"))
-    return counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "table_name", "operation_type", "changes")
+    # Windows are whole wall-clock hours of change_time, built from its fields so
+    # that the session time zone cannot shift them; the state is one count per
+    # hour, table and operation.
+    c = F.col("change_time")
+    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+    counts = once.groupBy(hour.alias("window_start"), "table_name", "operation_type").agg(F.count(F.lit(1)).alias("changes"))
+    return counts.select("window_start", "table_name", "operation_type", "changes")
 
 
 def start_windowed_counts(spark: SparkSession, source: str, store: str, checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS):
