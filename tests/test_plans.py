@@ -34,3 +34,20 @@ def test_restore_reads_only_needed_columns_and_combines_map_side(spark, sf001):
 
 def test_top_keys_use_a_group_limit_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan_of(audit.most_changed_keys(spark, sf001))
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf001):
+    import importlib
+
+    jobs = [
+        ("tabwright.plans.audit", ["late_audit_entries", "duplicate_audit_entries", "key_change_history", "audit_quarantine_summary"]),
+        ("tabwright.plans.shop", ["restore_orphan_check", "customer_version_history", "customer_order_totals", "order_foreign_key_violations"]),
+        ("tabwright.plans.students", ["capture_student_changes", "student_changes_between", "group_name_violations"]),
+        ("tabwright.plans.staff", ["select_with_in_subquery", "department_salary_summary", "assign_employee_keys"]),
+        ("tabwright.plans.schema_diff", ["dependency_cycles", "create_table_ddl", "schema_diff_summary"]),
+    ]
+    for module, names in jobs:
+        for name in names:
+            text = plan_of(getattr(importlib.import_module(module), name)(spark, sf001))
+            for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+                assert forbidden not in text, f"{name}: {forbidden}"
