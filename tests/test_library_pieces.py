@@ -89,3 +89,19 @@ def test_json_fields(spark):
     got = json_fields(df, "request", ["query_type", "table"]).select("query_type", "table").collect()
     assert [tuple(r) for r in got] == [("select", "employees"), (None, "5"), (None, None)]
     assert df.select(json_field(F.col("request"), "table")).first()[0] == "employees"
+
+
+def test_table_store_switches_versions_together(spark, scratch):
+    from tabwright.sources.tables import TableStore
+
+    store = TableStore(spark, str(scratch / "store"))
+    assert store.read("a") is None
+    first = spark.createDataFrame([(1,)], "x bigint")
+    store.replace(first, "a")
+    pending_a = store.write_version(spark.createDataFrame([(2,)], "x bigint"), "a")
+    pending_b = store.write_version(spark.createDataFrame([(3,)], "x bigint"), "b")
+    # Written but not committed: readers still see the old version and no table b.
+    assert [r.x for r in store.read("a").collect()] == [1] and store.read("b") is None
+    store.commit({"a": pending_a, "b": pending_b}, {"rows_affected": 2})
+    assert [r.x for r in store.read("a").collect()] == [2] and [r.x for r in store.read("b").collect()] == [3]
+    assert store.last_note("b") == {"rows_affected": 2}
