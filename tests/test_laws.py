@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.time import resolve_target
 from tabwright.plans import audit, reports, shop, staff, students
-from tabwright.plans.shop_tables import CUSTOMERS
+from tabwright.plans.shop_tables import CUSTOMERS, valid_entries
 from tabwright.sources.tables import TableStore, read_table
 
 
@@ -157,3 +157,27 @@ def test_jobs_on_the_clean_log_equal_jobs_on_the_raw_log(spark, sf001, scratch):
     assert rows(audit.key_history(stored)) == rows(audit.key_history(raw))
     assert rows(audit.activity_by_day(stored)) == rows(audit.activity_by_day(raw))
     assert rows(audit.decode_audit(stored, CUSTOMERS)) == rows(audit.decode_audit(raw, CUSTOMERS).where(F.col("change_time").isNotNull()))
+
+
+def test_approx_quantiles_meet_the_rank_bound(spark, sf001):
+    import math
+
+    amounts = sorted(float(r.amount) for r in read_table(spark, sf001, "shop_orders").where(F.col("amount").isNotNull()).collect())
+    n = len(amounts)
+    for r in shop.approx_amount_quantiles(spark, sf001).collect():
+        below = sum(1 for a in amounts if a <= r.amount)
+        above = sum(1 for a in amounts if a >= r.amount)
+        assert below >= math.floor((r.quantile - 0.01) * n) and above >= math.floor((1 - r.quantile - 0.01) * n)
+
+
+def test_approx_distinct_keys_within_five_percent(spark, sf001):
+    exact = {
+        (r.change_date, r.table_name): r.n
+        for r in valid_entries(read_table(spark, sf001, "audit_log"), need_time=True)
+        .groupBy(F.to_date("change_time").alias("change_date"), F.col("t_name").alias("table_name"))
+        .agg(F.count_distinct("pk").alias("n"))
+        .collect()
+    }
+    approx = {(r.change_date, r.table_name): r.approx_keys for r in audit.approx_distinct_changed_keys_per_day(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
