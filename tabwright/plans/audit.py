@@ -254,7 +254,7 @@ def most_changed_keys(spark: SparkSession, base: str) -> DataFrame:
     return most_changed(read_table(spark, base, "audit_log"))
 
 
-def approx_changed_keys(log: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_changed_keys(log: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Estimate of distinct changed keys per day and table: a sketch for big groups, exact for small ones.
 
     Every group gets a HyperLogLog estimate (fixed-size sketches are what is
