@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabwright.llm.blocks import compare_in_blocks
 from tabwright.llm.common import limit_batches, materialize, read
 from tabwright.llm.components import components
 from tabwright.llm.words import WordHashes, mixed, plain_words, shingles
@@ -124,26 +125,6 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common / (sizes[0][:, None] + sizes[1][None, :] - common)
 
 
-def compare_block(left: pd.DataFrame, right: pd.DataFrame | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per document: its id, its links weighted by class size, and an id it is linked with (else its own)."""
-    sets = [np.frombuffer(s, np.uint64) for s in left["grams"]]
-    if right is None:
-        near = overlaps(sets, sets) >= THRESHOLD
-        np.fill_diagonal(near, False)
-        ids, copies = left["id"].to_numpy(), left["copies"].to_numpy()
-    else:
-        across = overlaps(sets, [np.frombuffer(s, np.uint64) for s in right["grams"]]) >= THRESHOLD
-        n = len(left)
-        near = np.zeros((n + len(right),) * 2, bool)
-        near[:n, n:], near[n:, :n] = across, across.T
-        ids, copies = (np.concatenate([left[c], right[c]]) for c in ("id", "copies"))
-    lowest, smallest = np.arange(len(ids)), None
-    while smallest is None or (smallest != lowest).any():  # the smallest position reachable by links
-        smallest, lowest = lowest, np.minimum(lowest, np.where(near, lowest[None, :], len(ids)).min(1, initial=len(ids)))
-        lowest = lowest[lowest]
-    return ids, near @ copies, ids[lowest]
-
-
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group and number of links of every document.
 
@@ -160,10 +141,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     firsts = with_words.join(classes.select("class", F.col("first").alias("id")), ["class", "id"], "left_semi")
     groups = materialize(candidate_groups(firsts), "groups")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").join(classes.select(F.col("first").alias("node"), "copies"), "node")
+    members = groups.join(classes.select(F.col("first").alias("node"), "copies"), "node")
     texts = docs.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(NULL_ID)).alias("node"), F.col(text_column).alias("text"))
-    found = materialize(_compare(members.join(texts, "node").select("component", "blocks", F.col("node").alias("id"), "copies", plain_words(F.col("text")).alias("text"))), "links")
+    members = _with_sets(members.join(texts, "node").select("component", F.col("node").alias("id"), "copies", plain_words(F.col("text")).alias("text")))
+    found = materialize(compare_in_blocks(members, groups, similar_sets, BLOCK), "links")
 
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(found.select("id", "other"))
@@ -176,47 +157,20 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     return out.select(plain("id").alias(id_column), plain("class_id").alias("class_id"), "n_links")
 
 
-def _compare(members: DataFrame) -> DataFrame:
-    """Compare all members of each group, one pair of blocks at a time."""
+def _with_sets(members: DataFrame) -> DataFrame:
+    """Replace each member's text by its set of 5-grams."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = pa.array([shingle_set(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("component", "blocks", "id", "copies")], grams], names=["component", "blocks", "id", "copies", "grams"])
-
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = members.mapInArrow(sets, "component bigint, blocks int, id bigint, copies bigint, grams binary").withColumn("own", own)
-    spread = placed.withColumn("peer", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keyed = spread.select("component", F.least("own", "peer").alias("i"), F.greatest("own", "peer").alias("j"), "own", "id", "copies", "grams")
-    keys = ["component", "i", "j"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, i, j), block in groups_of(batches, keys):
-            if len(block) > 1:
-                ids, links, others = compare_block(block, None) if i == j else compare_block(block[block["own"] == i], block[block["own"] == j])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(links, pa.int64()), pa.array(others, pa.int64())], names=["id", "links", "other"])
-
-    return keyed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id bigint, links bigint, other bigint")
-
-
-def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """The groups of equal keys in sorted batches, each as one frame."""
-    current, parts = None, []
-    for batch in batches:
-        frame = batch.to_pandas()
-        if not len(frame):
-            continue
-        values = frame[keys].to_numpy()
-        heads = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(1)])
-        for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(frame)]):
-            key = tuple(values[a].tolist())
-            if key != current and parts:
-                yield current, pd.concat(parts)
-                parts = []
-            current = key
-            parts.append(frame.iloc[a:b])
-    if parts:
-        yield current, pd.concat(parts)
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("component", "id", "copies")], grams], names=["component", "id", "copies", "content"])
+
+    return members.mapInArrow(sets, "component bigint, id bigint, copies bigint, content binary")
+
+
+def similar_sets(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Which left sets reach the threshold with which right sets."""
+    return overlaps(*([np.frombuffer(s, np.uint64) for s in side] for side in (left, right))) >= THRESHOLD
 
 
 def keep_first_of_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

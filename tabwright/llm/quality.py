@@ -3,6 +3,8 @@
 Two generative models over hashed single words and word pairs, one of the target
 text (documents labelled good and not toxic) and one of the whole corpus, give each
 document the logarithm of how much more likely it is under the target model.
+Both count in how many documents a feature occurs, so one document that repeats a
+word a thousand times does not bend them.
 Gumbel noise on top of it turns the ``k`` largest values into a weighted sample
 without replacement.
 
@@ -25,9 +27,13 @@ from tabwright.llm.words import WordHashes, mixed, words_and_marks
 
 #: Hash buckets for single words; as many again for word pairs.
 BUCKETS = 1 << 18
+#: Bucket of the mark for texts that mostly repeat their word pairs, and the number of all buckets.
+REPETITIVE, ALL_BUCKETS = 2 * BUCKETS, 2 * BUCKETS + 1
+#: The mark weighs as much as so many words.
+REPETITIVE_WEIGHT = 4
 #: The target model is fitted on at most this many labelled documents, chosen by hash of their id.
 TARGET_DOCUMENTS = 50_000
-SMOOTHING, NOISE = 2.0, 2.0
+SMOOTHING, NOISE = 0.5, 2.0
 #: Documents down to this log ratio count as plausible target text; their number is the sample size.
 PLAUSIBLE = -3.0
 #: Weights are raised to this power, which keeps the draw close to the ranking.
@@ -37,11 +43,18 @@ _hashes = WordHashes()
 
 
 def features(text: str) -> np.ndarray:
-    """Buckets of a text's words and pairs of neighbouring words."""
+    """Buckets of a text's words and pairs of neighbouring words, each as often as it occurs.
+
+    A text of at least eight pairs, half of them repeats, gives each bucket
+    once and the mark for repetitive text.
+    """
     words = _hashes.of(text.split())
     single = (words >> np.uint64(13)) % np.uint64(BUCKETS)
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(BUCKETS) + np.uint64(BUCKETS)
-    return np.concatenate([single, pairs]).astype(np.int64)
+    found = np.concatenate([single, pairs]).astype(np.int64)
+    if len(words) >= 8 and 2 * len(np.unique(pairs)) <= len(words):
+        return np.append(np.unique(found), [REPETITIVE] * REPETITIVE_WEIGHT)
+    return found
 
 
 def fit(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
@@ -57,22 +70,23 @@ def fit(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_
     source = docs.select(F.col(id_column).alias("_id"), words_and_marks(F.col(text_column)).alias("text")).join(F.broadcast(chosen), "_id", "left").select("text", "target")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(2 * BUCKETS, np.int64), np.zeros(2 * BUCKETS, np.int64)
+        # The last place counts the documents.
+        corpus, target = np.zeros(ALL_BUCKETS + 1, np.int64), np.zeros(ALL_BUCKETS + 1, np.int64)
         for batch in batches:
             for text, is_target in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist()):
-                found = features(text)
-                np.add.at(corpus, found, 1)
+                found = np.append(np.unique(features(text)), ALL_BUCKETS)
+                corpus[found] += 1
                 if is_target:
-                    np.add.at(target, found, 1)
+                    target[found] += 1
         used = np.flatnonzero(corpus)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(corpus[used]), pa.array(target[used])], names=["bucket", "corpus", "target"])
 
     counts = source.mapInArrow(count, "bucket bigint, corpus bigint, target bigint").groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
     found = counts.toArrow()  # one row per bucket at most
-    corpus, target = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
+    corpus, target = np.zeros(ALL_BUCKETS + 1), np.zeros(ALL_BUCKETS + 1)
     at = found.column("bucket").to_numpy()
     corpus[at], target[at] = found.column("corpus").to_numpy(), found.column("target").to_numpy()
-    expected = corpus * (target.sum() / max(1.0, corpus.sum()))
+    expected = corpus * (target[-1] / max(1.0, corpus[-1]))
     ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING))
     ratio[np.abs(target - expected) < NOISE * np.sqrt(expected + 1)] = 0
     return ratio.astype(np.float32)
