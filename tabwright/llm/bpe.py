@@ -25,7 +25,7 @@ from tabwright.llm.common import limit_batches, read
 from tabwright.llm.pretokenize import split_texts
 
 #: Encoded words a worker keeps before it starts its table anew.
-WORD_TABLE_SIZE = 300_000
+WORD_TABLE_SIZE = 1_000_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -173,16 +173,17 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         # Special tokens written out in a text become their id at once and split the text there.
         parts = [self._special.split(t) if self._special else [t] for t in texts]
-        split = iter(split_texts([p for text in parts for p in text[::2]]))
-        texts_words = [[next(split) if k % 2 == 0 else p for k, p in enumerate(text)] for text in parts]
-        words = {w for text in texts_words for part in text[::2] for w in part}
-        new = words - self._known.keys()
-        if len(self._known) + len(new) > WORD_TABLE_SIZE:
-            self._known, new = {}, words
+        words, ends = split_texts([p for text in parts for p in text[::2]])
+        codes = list(map(self._known.get, words))
+        new = {w for w, c in zip(words, codes) if c is None}
         if new:
-            self._known.update(self._encode_words(list(new)))
-        known = self._known.__getitem__
-        return [b"".join([b"".join(map(known, p)) if k % 2 == 0 else self._added[p] for k, p in enumerate(text)]) for text in texts_words]
+            encoded = self._encode_words(list(new))
+            codes = [encoded[w] if c is None else c for w, c in zip(words, codes)]
+            if len(self._known) + len(new) > WORD_TABLE_SIZE:
+                self._known = {}
+            self._known.update(encoded)
+        pieces = iter([b"".join(codes[a:b]) for a, b in zip([0, *ends], ends)])
+        return [b"".join([next(pieces) if k % 2 == 0 else self._added[p] for k, p in enumerate(text)]) for text in parts]
 
 
 @lru_cache(maxsize=2)

@@ -31,11 +31,11 @@ def character_classes() -> np.ndarray:
     return table
 
 
-def split_texts(texts: list[str]) -> list[list[str]]:
-    """The words of every text in order; joined together they give the text again."""
+def split_texts(texts: list[str]) -> tuple[list[str], list[int]]:
+    """The words of all texts in order, and how many there are up to the end of each text."""
     joined = "".join(texts)
     if not joined:
-        return [[] for _ in texts]
+        return [], [0] * len(texts)
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     n = len(points)
     text_ends = np.cumsum([len(t) for t in texts])
@@ -65,5 +65,4 @@ def split_texts(texts: list[str]) -> list[list[str]]:
     ends = np.searchsorted(cuts, text_ends).tolist()
     cuts = cuts.tolist()
     cuts.append(n)
-    words = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-    return [words[a:b] for a, b in zip([0, *ends], ends)]
+    return [joined[a:b] for a, b in zip(cuts, cuts[1:])], ends
