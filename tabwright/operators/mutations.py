@@ -42,7 +42,7 @@ def insert_rows(target: DataFrame, rows: DataFrame, key: str, order_col: str, de
 
     Columns missing from the request take ``defaults`` (or null); an explicit
     null stays null.  A key that is absent or null is drawn from the sequence
-    above the table's largest key, in ``order_col`` order.
+    above the largest key of the table and the request, in ``order_col`` order.
     """
     out = rows
     for name in target.columns:
@@ -52,7 +52,7 @@ def insert_rows(target: DataFrame, rows: DataFrame, key: str, order_col: str, de
         out = out.withColumn(key, F.lit(None).cast("bigint"))
     explicit = out.where(F.col(key).isNotNull())
     pending = out.where(F.col(key).isNull()).drop(key)
-    numbered = assign_sequence(pending, [order_col], max_key(target, key), key)
+    numbered = assign_sequence(pending, [order_col], max(max_key(target, key), max_key(explicit, key)), key)
     both = explicit.unionByName(numbered.select(*explicit.columns))
     return both.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
 
@@ -62,10 +62,13 @@ def update_by_key(df: DataFrame, updates: DataFrame, key: str, set_cols: Sequenc
 
     Returns ``(new_table, affected, updated)`` where ``affected`` has one row
     per update key with ``rows_affected`` (0 when absent) and ``updated`` holds
-    the old and new images of the changed rows.
+    the old and new images of the changed rows.  Copies of an update count
+    once; different updates for one key fail the job, as their order is unknown.
     """
     set_cols = list(set_cols)
-    incoming = updates.select(F.col(key).alias("_uk"), *[F.col(c).alias(f"_new_{c}") for c in set_cols], F.lit(True).alias("_hit"))
+    different = updates.select(F.col(key).alias("_uk"), *[F.col(c).alias(f"_new_{c}") for c in set_cols]).where(F.col("_uk").isNotNull()).distinct()
+    single = F.when(F.count("*") > 1, F.raise_error(F.concat(F.lit("several updates for key "), F.col("_uk").cast("string"))).cast("boolean")).otherwise(F.lit(True))
+    incoming = different.groupBy("_uk").agg(*[F.first(f"_new_{c}").alias(f"_new_{c}") for c in set_cols], single.alias("_hit"))
     joined = df.join(incoming, F.col(key) == F.col("_uk"), "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     new_table = joined.select(*[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c) if c in set_cols else F.col(c) for c in df.columns])

@@ -62,12 +62,15 @@ def select_query(
             continue
         # NOT IN: drop matches and null column values; a null in the subquery
         # empties the result (one boolean read by the driver decides that).
+        # An empty subquery excludes nothing, rows with a null column value included.
+        if values.isEmpty():
+            continue
         if not values.where(F.col("_in_value").isNull()).isEmpty():
             df = df.limit(0)
             continue
         df = df.where(F.expr(sub.column).isNotNull()).join(values.distinct(), F.expr(sub.column) == F.col("_in_value"), "left_anti")
     if group_by:
-        grouped = df.groupBy(*[F.expr(g) for g in group_by]).agg(*[F.expr(c) for c in select_columns if _is_aggregate(c)])
+        grouped = df.groupBy(*[F.expr(g) for g in group_by]).agg(*[F.expr(c) for c in select_columns if not _is_group(c, group_by)])
         return grouped.select(*[F.col(_output_name(c)) for c in select_columns])
     return df.select(*[F.expr(c) for c in select_columns])
 
@@ -99,11 +102,9 @@ def select_request(tables: Mapping[str, DataFrame], request: str | Mapping) -> D
     )
 
 
-_AGGREGATES = ("sum(", "avg(", "count(", "min(", "max(")
-
-
-def _is_aggregate(expr: str) -> bool:
-    return expr.strip().lower().startswith(_AGGREGATES)
+def _is_group(expr: str, group_by: Sequence[str]) -> bool:
+    """Whether a selected column repeats a grouping expression or its name; all others are aggregates."""
+    return expr.strip() in {name for g in group_by for name in (g.strip(), _output_name(g))}
 
 
 def _output_name(expr: str) -> str:

@@ -254,24 +254,16 @@ def most_changed_keys(spark: SparkSession, base: str) -> DataFrame:
     return most_changed(read_table(spark, base, "audit_log"))
 
 
-def approx_changed_keys(log: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Estimate of distinct changed keys per day and table: a sketch for big groups, exact for small ones.
-
-    Every group gets a HyperLogLog estimate (fixed-size sketches are what is
-    shuffled).  Spark's sketch has no sparse mode, so in a group of a few
-    keys one register collision is already a large relative error; groups
-    whose estimate is below ``exact_below`` are therefore counted exactly,
-    which is cheap because they hold few distinct keys (repeats are combined
-    map-side).  Copies need no de-duplication: they cannot change a distinct
-    count.
+def approx_changed_keys(log: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimate of distinct changed keys per day and table from one sketch per group.
+
+    The sketches are exact for small groups and err by about 1% in large ones.
+    They are merged map-side, so a group costs one sketch per task, and copies of
+    an entry cannot change a distinct count.
     """
     checked = with_entry_checks(log).where(F.col("_table_ok") & F.col("_op_ok") & F.col("_pk_ok") & F.col("change_time").isNotNull())
-    keyed = checked.select(F.to_date("change_time").alias("change_date"), F.col("t_name").alias("table_name"), "pk")
-    sketch = keyed.groupBy("change_date", "table_name").agg(F.approx_count_distinct("pk", rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < exact_below).select("change_date", "table_name")
-    exact = keyed.join(small, on=["change_date", "table_name"], how="left_semi").groupBy("change_date", "table_name").agg(F.count_distinct("pk").alias("_exact"))
-    out = sketch.join(exact, on=["change_date", "table_name"], how="left")
-    return out.select("change_date", "table_name", F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_keys"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("pk", log2_size)).cast("double")
+    return checked.groupBy(F.to_date("change_time").alias("change_date"), F.col("t_name").alias("table_name")).agg(sketch.alias("approx_keys"))
 
 
 def approx_distinct_changed_keys_per_day(spark: SparkSession, base: str) -> DataFrame:

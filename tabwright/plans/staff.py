@@ -60,7 +60,7 @@ def department_salary_summary(spark: SparkSession, base: str) -> DataFrame:
     """Grouped select request: total and average salary per department over salaries above 1000."""
     out = select_query(
         _tables(spark, base),
-        ["dept_id", "dept_name", "sum(e.salary) as total_salary", "avg(e.salary) as avg_salary"],
+        ["dept_id", "dept_name", "sum(e.salary) as total_salary", "avg(cast(e.salary as double)) as avg_salary"],
         join_conditions=["e.dept_id = d.dept_id"],
         where_conditions=["e.salary > 1000"],
         group_by=["d.dept_id as dept_id", "d.dept_name as dept_name"],
@@ -152,7 +152,10 @@ def insert_employees(spark: SparkSession, employees: DataFrame, request: DataFra
 
 @dataclass(frozen=True)
 class DdlRequest:
-    """Create or drop a table; ``fields`` are ``(name, spark type)`` pairs."""
+    """Create or drop a table; ``fields`` are ``(name, spark type)`` pairs.
+
+    ``auto_key`` names the column that inserts fill with generated keys.
+    """
 
     command: str
     table: str
@@ -161,16 +164,25 @@ class DdlRequest:
     auto_key: str | None = None
 
 
+#: Table property that names the column with generated keys.
+AUTO_KEY = "tabwright.auto_key"
+
+
 def run_ddl(spark: SparkSession, database: str, request: DdlRequest) -> str:
     """Apply one DDL request in ``database``; returns a short status.
 
     Field types are Spark SQL types; ``varchar(n)`` keeps its length rule,
     which Spark enforces on every write to the table.
     """
-    name = f"`{database}`.`{request.table}`"
+    quoted = lambda text: "`" + text.replace("`", "``") + "`"
+    name = f"{quoted(database)}.{quoted(request.table)}"
     if request.command.upper() == "CREATE":
-        columns = ", ".join(f"`{field}` {dtype}" for field, dtype in request.fields)
+        if request.auto_key and request.auto_key not in dict(request.fields):
+            raise ValueError(f"key column {request.auto_key} is not among the fields")
+        columns = ", ".join(f"{quoted(field)} {dtype}" for field, dtype in request.fields)
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
+        if request.auto_key:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{AUTO_KEY}' = :key)", {"key": request.auto_key})
         return "created"
     if request.command.upper() == "DROP":
         exists = spark.catalog.tableExists(f"{database}.{request.table}")
@@ -181,8 +193,9 @@ def run_ddl(spark: SparkSession, database: str, request: DdlRequest) -> str:
     raise ValueError(f"unsupported DDL command {request.command}")
 
 
-def insert_with_auto_key(spark: SparkSession, database: str, table: str, key: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Append ``rows`` to a catalog table, drawing ``key`` from above the table's largest key."""
+def insert_with_auto_key(spark: SparkSession, database: str, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append ``rows`` to a catalog table created with ``auto_key``, drawing keys from above its largest one."""
+    key = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{table}`").collect()}[AUTO_KEY]
     target = spark.table(f"{database}.{table}")
     numbered = assign_sequence(rows.drop(key) if key in rows.columns else rows, order, max_key(target, key), key)
     numbered.select(*target.columns).write.insertInto(f"{database}.{table}")

@@ -172,10 +172,10 @@ def student_cascade_delete(
     survivors_g, survivors_s, log_rows = cascade_delete_groups(groups, students, selected, ts_lit(now), F.lit(user))
     store = store or TableStore(spark, store_path(spark, "school"))
     paths = {"study_groups": store.write_version(survivors_g, "study_groups"), "students": store.write_version(survivors_s, "students")}
-    log_path = store.write_version(log_rows, "student_delete_log")
-    paths["student_delete_log"] = log_path
-    store.commit(paths, {"students_deleted": spark.read.parquet(log_path).count()})
-    return spark.read.schema(log_rows.schema).parquet(log_path).select("action_type", "old_id", "old_name", "old_group_id")
+    earlier = store.read("student_delete_log", log_rows.schema)
+    paths["student_delete_log"] = store.write_version(log_rows if earlier is None else earlier.unionByName(log_rows), "student_delete_log")
+    store.commit(paths, {"students_deleted": log_rows.count()})
+    return log_rows.select("action_type", "old_id", "old_name", "old_group_id")
 
 
 def group_name_violations(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,18 @@ BATCH_COL = "batch_id"
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` that land in ``folder`` (declared schema, no inference)."""
+    """Stream the Parquet files of ``table`` that land in ``folder`` (declared schema, no inference).
+
+    A table stored as a folder of part files, ``<folder>/<table>.parquet/``, is
+    streamed from there; otherwise ``file_glob`` picks the table's files in ``folder``.
+    Raises FileNotFoundError when a glob for one table matches nothing.
+    """
+    own = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    files = own.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(own) and files.getFileStatus(own).isDirectory():
+        folder, file_glob = own.toString(), "*.parquet"
+    elif file_glob != "*.parquet" and not files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}")):
+        raise FileNotFoundError(f"no {file_glob} in {folder}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -19,7 +19,6 @@ from tabwright.plans.shop_tables import OPERATIONS, TABLE_ORDER, normalised_tabl
 from tabwright.session import fresh_run_path
 from tabwright.streaming.common import BATCH_COL, file_stream, read_if_exists, run_to_end, write_batch
 
-DEFAULT_LATENESS = "6 hours"
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
@@ -31,17 +30,18 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming hourly counts of valid entries, each audit id once."""
+def hourly_counts(stream: DataFrame) -> DataFrame:
+    """Streaming hourly counts of valid entries, each audit id once, however late they arrive.
+
+    The ids seen so far are kept as state (in RocksDB, on disk), since a copy may follow at any time.
+    """
     valid = stream.select(
         "audit_id",
         normalised_table().alias("table_name"),
         "operation_type",
         "change_time",
-        # Watermarks need a session-time timestamp; it is used for nothing else.
-        F.col("change_time").cast("timestamp").alias("event_time"),
-    ).where(F.col("table_name").isin(TABLE_ORDER) & F.col("operation_type").isin(OPERATIONS) & F.col("event_time").isNotNull())
-    once = valid.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["audit_id"])
+    ).where(F.col("table_name").isin(TABLE_ORDER) & F.col("operation_type").isin(OPERATIONS) & F.col("change_time").isNotNull())
+    once = valid.dropDuplicates(["audit_id"])
     # Windows are whole wall-clock hours of change_time, built from its fields so
     # that the session time zone cannot shift them; the state is one count per
     # hour, table and operation.
@@ -51,8 +51,8 @@ def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
     return counts.select("window_start", "table_name", "operation_type", "changes")
 
 
-def start_windowed_counts(spark: SparkSession, source: str, store: str, checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS):
-    counts = hourly_counts(file_stream(spark, source, "audit_log", file_glob, max_files_per_trigger), lateness)
+def start_windowed_counts(spark: SparkSession, source: str, store: str, checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None):
+    counts = hourly_counts(file_stream(spark, source, "audit_log", file_glob, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, store, batch_id)

@@ -55,18 +55,18 @@ def test_encoding_decoded_entries_gives_their_payload_back(spark, sf001):
 
 def test_select_request_from_json(spark):
     # Rows made up for the test.
-    e = spark.createDataFrame([(1, Decimal("1500"), 10), (2, Decimal("900"), 20), (3, Decimal("2000"), 30), (4, Decimal("1200"), 10)], "emp_id bigint, salary decimal(18,2), dept_id bigint")
-    d = spark.createDataFrame([(10, "Sales"), (20, "HR"), (30, "IT")], "dept_id bigint, dept_name string")
+    e = spark.createDataFrame([(21, Decimal("2600"), 70), (22, Decimal("1900"), 80), (23, Decimal("1450"), 70), (24, Decimal("700"), 80), (25, Decimal("1700"), 90)], "emp_id bigint, salary decimal(18,2), dept_id bigint")
+    d = spark.createDataFrame([(70, "Foundry"), (80, "Archive")], "dept_id bigint, dept_name string")
     request = json.dumps(
         {
             "tables": ["e", "d"],
             "select_columns": ["e.emp_id", "d.dept_name"],
             "join_conditions": ["e.dept_id = d.dept_id"],
-            "where_conditions": ["e.salary > 1000", ""],
-            "subquery_conditions": [{"column": "e.emp_id", "table": "e", "value": "emp_id", "where": "salary < 1800"}],
+            "where_conditions": ["e.salary > 1500", ""],
+            "subquery_conditions": [{"column": "e.emp_id", "table": "e", "value": "emp_id", "where": "salary < 2000"}],
         }
     )
-    assert sorted(map(tuple, select_request({"e": e, "d": d}, request).collect())) == [(1, "Sales"), (4, "Sales")]
+    assert sorted(map(tuple, select_request({"e": e, "d": d}, request).collect())) == [(22, "Archive")]
 
 
 def test_not_in_subquery_follows_sql_null_rule(spark):
