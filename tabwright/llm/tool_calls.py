@@ -27,25 +27,25 @@ def dependency_order(calls: DataFrame, uses: DataFrame) -> DataFrame:
     call id, calls are in topological order.  ``place`` is a call's own position, or that of the
     latest call it waits for; ``step`` orders the calls moved to one place.
     Only calls that stand before something they use are moved, in as many
-    rounds as the longest chain of such calls.  Calls in a cycle or behind one have no order; they
-    stay where the cycle was noticed.
+    rounds as the longest chain of such calls.  Calls in a cycle or behind one have no order and
+    are marked ``in_cycle``.
     """
     placed = calls.select(*CALL, F.coalesce("position", F.lit(-1)).cast("bigint").alias("place"), F.lit(0).cast("bigint").alias("step"), F.lit(False).alias("in_cycle"))
     while True:
-        used = placed.where("not in_cycle").select("conv_id", F.col("call_id").alias("used"), F.struct("place", (F.col("step") + 1).alias("step")).alias("after"))
+        # Whoever uses a call without order has none either, hence the flag comes first.
+        used = placed.select("conv_id", F.col("call_id").alias("used"), F.struct("in_cycle", "place", (F.col("step") + 1).alias("step")).alias("after"))
         least = uses.join(used, ["conv_id", "used"]).groupBy(*CALL).agg(F.max("after").alias("after"))
-        late = least.join(placed.where("not in_cycle"), CALL).where(F.col("after") > F.struct("place", "step"))
-        # "step" follows a used call by one, also where the place is later: only a tie needs it.
-        moved = late.where((F.col("after.place") > F.col("place")) | (F.col("after.step") > F.col("step"))).select(*CALL, "after")
+        later = (F.col("after.place") > F.col("place")) | ((F.col("after.place") == F.col("place")) & (F.col("after.step") > F.col("step")))
+        moved = least.join(placed.where("not in_cycle"), CALL).where(F.col("after.in_cycle") | later).select(*CALL, "after")
         moved = materialize(moved, "tool-order")
         if moved.isEmpty():
             return placed
-        # More steps than calls at one place mean that a call waits for itself.
-        crowd = placed.join(moved.select(*CALL, F.col("after.place").alias("to")), CALL, "left").groupBy("conv_id", F.coalesce("to", "place").alias("place")).agg(F.count("*").alias("n"))
         next_place = placed.join(moved, CALL, "left").select(
-            *CALL, F.coalesce("after.place", "place").alias("place"), F.coalesce("after.step", "step").alias("step"), "in_cycle"
+            *CALL, F.coalesce("after.place", "place").alias("place"), F.coalesce("after.step", "step").alias("step"), (F.col("in_cycle") | F.coalesce("after.in_cycle", F.lit(False))).alias("in_cycle")
         )
-        placed = materialize(next_place.join(crowd, ["conv_id", "place"]).select(*CALL, "place", "step", (F.col("in_cycle") | (F.col("step") >= F.col("n"))).alias("in_cycle")), "tool-order")
+        # More steps than calls at one place mean that a call waits for itself.
+        crowd = next_place.groupBy("conv_id", "place").agg(F.count("*").alias("n"))
+        placed = materialize(next_place.join(crowd, ["conv_id", "place"]).withColumn("in_cycle", F.col("in_cycle") | (F.col("step") >= F.col("n"))).drop("n"), "tool-order")
 
 
 def parameters(tools: DataFrame) -> DataFrame:
