@@ -3,9 +3,9 @@
 Every passage of every document is a query against an inverted index of the
 items.  An item's term weights are scaled to add up to 1, so a passage's score
 is the share of the item's weight that it contains.  The block-max WAND test
-skips what cannot reach the threshold: first whole passages by each term's
-largest weight, then blocks of items by the largest weight in the block, and only
-the rest is scored.  What passes the threshold is verified: enough word triples of the
+skips what cannot reach the threshold: items of which a passage has only the most
+common terms, then whole passages by each term's largest weight, then blocks of items by the
+largest weight in the block.  Only the rest is scored.  What passes the threshold is verified: enough word triples of the
 question and of the answer must stand in the passage.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,15 @@ class ItemIndex:
         heads = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (item[1:] // BLOCK != item[:-1] // BLOCK)])
         self.blocks, self.block_largest = item[heads] // BLOCK, np.maximum.reduceat(weight, heads)
         self.first_block = np.searchsorted(term[heads], np.arange(len(self.terms) + 1))
+        # An item's most common terms, up to just below the threshold, cannot reach it without
+        # one of its rarer terms: its pivots.
+        common = np.array([-frequency[w] for w in self.terms])[term]
+        order = np.lexsort((term, common, item))
+        reached = np.cumsum(weight[order])
+        before = np.r_[0, reached][np.searchsorted(item[order], item[order])]
+        pivot = order[reached - before >= SCORE - 1e-9]
+        pivot = pivot[np.argsort(term[pivot], kind="stable")]
+        self.pivot_items, self.first_pivot = item[pivot], np.searchsorted(term[pivot], np.arange(len(self.terms) + 1))
 
     def candidates(self, terms: np.ndarray) -> list[tuple[int, int, float]]:
         """(passage, item, score) of all pairs that reach the threshold.
@@ -64,34 +74,55 @@ class ItemIndex:
         Passage ``p`` covers the words from ``p * half`` to ``(p + 2) * half``.
         """
         place = np.flatnonzero(terms >= 0)
-        part = place // self.half
-        passage = np.concatenate([part, part[part > 0] - 1])
-        term = np.concatenate([terms[place], terms[place[part > 0]]])
-        passage, term = np.divmod(np.unique(passage * len(self.terms) + term), len(self.terms))
-        if not len(passage):
+        term, part, n_items = terms[place], place // self.half, len(self.ids)
+        # Pairs of a passage and an item that share a pivot; others cannot reach the threshold.
+        rows, items = _expand(term, self.first_pivot, self.pivot_items)
+        pairs = np.unique(np.concatenate([part[rows], part[rows] - 1]) * n_items + items[np.r_[0 : len(items), 0 : len(items)]])
+        pairs = pairs[pairs >= 0]
+        if not len(pairs):
             return []
+        wanted = np.zeros(int(part[-1]) + 2, bool)
+        wanted[pairs // n_items] = True
+        now, back = wanted[part], wanted[part - 1] & (part > 0)
+        passage = np.concatenate([part[now], part[back] - 1])
+        passage, term = np.divmod(np.unique(passage * len(self.terms) + np.concatenate([term[now], term[back]])), len(self.terms))
         hopeful = np.bincount(passage, self.largest[term]) >= SCORE
         passage, term = passage[hopeful[passage]], term[hopeful[passage]]
+        # Blocks whose largest weights could reach the threshold.
+        n_blocks = n_items // BLOCK + 1
         rows, blocks, bounds = _expand(term, self.first_block, self.blocks, self.block_largest)
-        n_blocks = len(self.ids) // BLOCK + 1
         keys, sums = _sums(passage[rows] * n_blocks + blocks, bounds)
-        keys = keys[sums >= SCORE]
+        pairs = pairs[np.isin(pairs // n_items * n_blocks + pairs % n_items // BLOCK, keys[sums >= SCORE])]
+        # Exact scores of the pairs that are left.
+        own = np.isin(passage, pairs // n_items)
+        passage, term = passage[own], term[own]
         rows, items, weights = _expand(term, self.first, self.items, self.weights)
-        kept = np.isin(passage[rows] * n_blocks + items // BLOCK, keys)
-        keys, sums = _sums(passage[rows][kept] * len(self.ids) + items[kept], weights[kept])
-        return [(*divmod(k, len(self.ids)), s) for k, s in zip(keys[sums >= SCORE].tolist(), sums[sums >= SCORE].tolist())]
+        kept = np.isin(passage[rows] * n_items + items, pairs)
+        keys, sums = _sums(passage[rows][kept] * n_items + items[kept], weights[kept])
+        return [(*divmod(k, n_items), x) for k, x in zip(keys[sums >= SCORE].tolist(), sums[sums >= SCORE].tolist())]
 
-    def leaks(self, text: str) -> Iterator[tuple]:
-        """(item id, score, question overlap, answer overlap) of each item that the text contains."""
-        words = text.split()
+    def leaks(self, texts: list[str]) -> list[tuple]:
+        """(text's place, item id, score, question overlap, answer overlap) of each item that a text contains.
+
+        All texts are searched at once, laid out so that an empty half passage parts them.
+        """
+        split = [t.split() for t in texts]
+        lengths = np.fromiter(map(len, split), np.int64, len(split))
+        halves = -(-lengths // self.half) + 1
+        firsts = np.cumsum(halves) - halves + 1
+        terms = np.full(int(halves.sum() + 1) * self.half, -1, np.int64)
         known = self.terms.get
-        best: dict[int, tuple] = {}
-        for passage, item, value in self.candidates(np.fromiter((known(w, -1) for w in words), np.int64, len(words))):
-            own = words[passage * self.half : (passage + 2) * self.half]
+        for first, words in zip((firsts * self.half).tolist(), split):
+            terms[first : first + len(words)] = np.fromiter(map(known, words, repeat(-1)), np.int64, len(words))
+        best: dict[tuple[int, int], tuple] = {}
+        for passage, item, value in self.candidates(terms):
+            text = max(0, int(np.searchsorted(firsts, passage + 1, "right")) - 1)
+            at = max(0, passage - int(firsts[text])) * self.half
+            own = split[text][at : at + 2 * self.half]
             question, answer = overlap(self.questions[item], own), overlap(self.answers[item], own)
             if question >= OVERLAP and answer >= OVERLAP:
-                best[item] = max(best.get(item, (0,)), (value, question, answer))
-        return ((self.ids[i], *v) for i, v in best.items())
+                best[text, item] = max(best.get((text, item), (0,)), (value, question, answer))
+        return [(text, self.ids[item], *found) for (text, item), found in best.items()]
 
 
 def _expand(term: np.ndarray, first: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,7 +192,8 @@ def _search(shared, schema):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i.as_py(), *leak) for i, text in zip(batch.column("id"), batch.column("text")) for leak in shared.value.leaks(text.as_py())]
+            ids = batch.column("id")
+            rows = [(ids[place].as_py(), *leak) for place, *leak in shared.value.leaks(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(arrow)], names=arrow.names)
 
     return search
