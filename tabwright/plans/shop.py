@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.money import is_even_number, parity_verdict
+from tabwright.functions.parsing import strict_bigint
 from tabwright.functions.time import resolve_target, ts_lit
 from tabwright.operators.history import restore_as_of
 from tabwright.operators.integrity import ColumnRule, column_violations, foreign_key_violations
 from tabwright.operators.mutations import change_rows, delete_by_key, update_by_key
+from tabwright.operators.relational import lookup_by_key
 from tabwright.operators.sequence import time_bucket, with_neighbors, with_ordinal
 from tabwright.plans.audit import purge_after
-from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, valid_entries
+from tabwright.plans.shop_tables import CUSTOMERS, OPERATIONS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, normalised_table, valid_entries
 from tabwright.session import store_path
 from tabwright.sources.export import insert_statements
 from tabwright.sources.schemas import SCHEMAS
@@ -373,3 +375,27 @@ def delete_items(spark: SparkSession, items: DataFrame, keys: DataFrame, now: st
     logged = spark.read.parquet(paths["shop_order_items_changes"]).count()
     store.commit(paths, {"rows_deleted": logged})
     return affected
+
+
+def lapsed_customers(spark: SparkSession, base: str, since: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers who have ordered before, but not since a given time: EXISTS and NOT IN as semi and anti join."""
+    orders = read_table(spark, base, "shop_orders")
+    recent = orders.where(F.col("order_date") >= ts_lit(since))
+    customers = read_table(spark, base, "shop_customers").select("customer_id", "full_name", "status_code")
+    return customers.join(orders, "customer_id", "left_semi").join(recent, "customer_id", "left_anti")
+
+
+# Time of the last export in the example run of the job below.
+DEFAULT_EXPORTED = "2025-06-01 00:00:00"
+
+
+def export_changed_items(spark: SparkSession, base: str, since: str | dt.datetime = DEFAULT_EXPORTED) -> DataFrame:
+    """Current row of every order item logged since the last export; ``found`` is false for keys that are gone.
+
+    Storing the found rows and deleting the others brings a copy of the table up to date.
+    """
+    log = read_table(spark, base, "audit_log").where(F.col("change_time") >= ts_lit(since))
+    changed = log.where((normalised_table() == "ORDER_ITEMS") & F.col("operation_type").isin(OPERATIONS))
+    keys = changed.select(strict_bigint(F.trim("pk_value")).alias("order_item_id"))
+    found = lookup_by_key(read_table(spark, base, "shop_order_items"), keys, "order_item_id")
+    return found.select("order_item_id", (F.col("matches") > 0).alias("found"), "order_id", "product_name", "qty", "created_at")

@@ -214,3 +214,16 @@ def student_changes_between(spark: SparkSession, base: str, start: str | dt.date
     after = students_at(students, log, end, inclusive=False)
     changes = capture_changes(before, after, "id", ["name", "group_id"])
     return changes.select("id", "op", "old_name", "old_group_id", "new_name", "new_group_id")
+
+
+def recount_group_counts(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Count every group's students anew and store the groups with the true counters.
+
+    Returns the counter as found (``stored``) beside the true one.
+    """
+    groups = read_table(spark, base, "study_groups")
+    counts = read_table(spark, base, "students").groupBy("group_id").agg(F.count(F.lit(1)).alias("_n"))
+    counted = groups.join(counts, F.col("id") == F.col("group_id"), "left").select("id", "name", F.col("c_val").alias("stored"), F.coalesce("_n", F.lit(0)).cast("bigint").alias("c_val"))
+    store = store or TableStore(spark, store_path(spark, "school"))
+    store.replace(counted.select("id", "name", "c_val"), "study_groups")
+    return counted.select("id", "stored", "c_val")

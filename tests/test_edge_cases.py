@@ -9,6 +9,7 @@ import pytest
 from tabwright.functions.parsing import strict_bigint
 from tabwright.operators.mutations import insert_rows, update_by_key
 from tabwright.operators.relational import InSubquery, select_query
+from tabwright.plans.events import typed_props
 from tabwright.plans.staff import DdlRequest, insert_with_auto_key, run_ddl
 from tabwright.plans.students import student_cascade_delete
 from tabwright.sources.tables import TableStore
@@ -85,3 +86,13 @@ def test_auto_key_column_is_remembered_by_the_table(spark):
     assert rows == [(1, "a"), (2, "b")]
     with pytest.raises(ValueError):
         run_ddl(spark, "default", DdlRequest("CREATE", "auto_keys", (("id", "bigint"),), auto_key="other"))
+
+
+def test_event_properties_by_status(spark):
+    cases = {
+        None: ("MISSING", None), " \n": ("MISSING", None), '{"k": 7}': ("OK", 7), ' { "z": [1], "k" : -3 } ': ("OK", -3), '{"k": 7.0}': ("OK", None), '{"k": "7"}': ("OK", None),
+        '{"K": 7}': ("OK", None), '{"a": {"k": 7}}': ("OK", None), "{}": ("OK", None), '{"k": 9223372036854775808}': ("OK", None), '{"k": 1, "k": 1}': ("OK", 1),
+        "[7]": ("BAD", None), "7": ("BAD", None), '{"k": 7': ("BAD", None), '{"k": 7} x': ("BAD", None), '{"k": 7}, {"k": 8}': ("BAD", None), "{k: 7}": ("BAD", None),
+    }
+    out = typed_props(spark.createDataFrame(list(enumerate(cases)), "event_id bigint, props string")).orderBy("event_id")
+    assert {p: (r.status, r.k) for p, r in zip(cases, out.collect())} == cases
