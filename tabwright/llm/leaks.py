@@ -3,8 +3,8 @@
 Every passage of every document is a query against an inverted index of the
 items.  An item's term weights are scaled to add up to 1, so a passage's score
 is the share of the item's weight that it contains.  The block-max WAND test
-skips what cannot reach the threshold: items of which a passage has only the most
-common terms, then whole passages by each term's largest weight, then blocks of items by the
+skips what cannot reach the threshold: items of whose rarer terms a passage has
+too few, then whole passages by each term's largest weight, then blocks of items by the
 largest weight in the block.  Only the rest is scored.  What passes the threshold is verified: enough word triples of the
 question and of the answer must stand in the passage.
 """
@@ -27,6 +27,8 @@ from tabwright.llm.words import plain_words
 K1, B = 1.2, 0.75
 #: Least share of an item's weight, and of the triples of its question and answer, in a passage.
 SCORE, OVERLAP = 0.6, 0.6
+#: Weight of an item's most common terms that the first test does without.
+COMMON = 0.4
 #: Items in a block, and bytes of item text in one index; more items make more indexes.
 BLOCK, INDEX_BYTES = 32, 8 << 20
 
@@ -57,15 +59,16 @@ class ItemIndex:
         heads = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (item[1:] // BLOCK != item[:-1] // BLOCK)])
         self.blocks, self.block_largest = item[heads] // BLOCK, np.maximum.reduceat(weight, heads)
         self.first_block = np.searchsorted(term[heads], np.arange(len(self.terms) + 1))
-        # An item's most common terms, up to just below the threshold, cannot reach it without
-        # one of its rarer terms: its pivots.
+        # An item's pivots are all but its most common terms. A passage that reaches the threshold
+        # has at least ``needed`` of their weight, even if it has all the others.
         common = np.array([-frequency[w] for w in self.terms])[term]
         order = np.lexsort((term, common, item))
         reached = np.cumsum(weight[order])
         before = np.r_[0, reached][np.searchsorted(item[order], item[order])]
-        pivot = order[reached - before >= SCORE - 1e-9]
-        pivot = pivot[np.argsort(term[pivot], kind="stable")]
-        self.pivot_items, self.first_pivot = item[pivot], np.searchsorted(term[pivot], np.arange(len(self.terms) + 1))
+        pivot = np.sort(order[reached - before >= COMMON])
+        self.pivot_items, self.pivot_weights = item[pivot], weight[pivot]
+        self.first_pivot = np.searchsorted(term[pivot], np.arange(len(self.terms) + 1))
+        self.needed = SCORE - 1 + np.bincount(self.pivot_items, self.pivot_weights, len(self.ids)) - 1e-9
 
     def candidates(self, terms: np.ndarray) -> list[tuple[int, int, float]]:
         """(passage, item, score) of all pairs that reach the threshold.
@@ -75,10 +78,11 @@ class ItemIndex:
         """
         place = np.flatnonzero(terms >= 0)
         term, part, n_items = terms[place], place // self.half, len(self.ids)
-        # Pairs of a passage and an item that share a pivot; others cannot reach the threshold.
-        rows, items = _expand(term, self.first_pivot, self.pivot_items)
-        pairs = np.unique(np.concatenate([part[rows], part[rows] - 1]) * n_items + items[np.r_[0 : len(items), 0 : len(items)]])
-        pairs = pairs[pairs >= 0]
+        # Pairs of a passage and an item with enough weight in pivots; repeated words count each time.
+        rows, items, weights = _expand(term, self.first_pivot, self.pivot_items, self.pivot_weights)
+        halves, sums = _sums(part[rows] * n_items + items, weights)
+        pairs, sums = _sums(np.concatenate([halves, halves - n_items]), np.concatenate([sums, sums]))
+        pairs = pairs[(pairs >= 0) & (sums >= self.needed[pairs % n_items])]
         if not len(pairs):
             return []
         wanted = np.zeros(int(part[-1]) + 2, bool)
