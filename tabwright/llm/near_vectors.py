@@ -113,15 +113,31 @@ def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     worst = graph.groupBy("a").agg(F.when(F.count("*") < NEIGHBOURS, -2.0).otherwise(F.min("cosine")).alias("worst")).withColumnRenamed("a", "id")
     joined = around.join(nodes.select("id", "content").join(worst, "id"), "id").select("center", "id", "worst", "content")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own in groups_of(batches, ["center"]):
-            ids, rows = own["id"].to_numpy(), unit(list(own["content"]))
-            cosine = rows @ rows.T
-            np.fill_diagonal(cosine, -3)
-            a, b = np.nonzero(cosine > own["worst"].to_numpy()[:, None] + 1e-12)
-            yield _edges(ids[a], ids[b], cosine[a, b])
+    members = joined.groupBy("center").agg(F.collect_list(F.struct("id", "worst", "content")).alias("members"))
 
-    found = joined.repartition("center").sortWithinPartitions("center").mapInArrow(compare, EDGE)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("members")
+            sizes, entries = lists.value_lengths().to_numpy(), lists.flatten()
+            ids, worst, content = (entries.field(k) for k in range(3))
+            ids, worst, content = ids.to_numpy(), worst.to_numpy(), content.to_pylist()
+            center = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            lengths = np.array([len(c) for c in content])
+            for length in np.unique(lengths).tolist():
+                own = np.flatnonzero(lengths == length)
+                # One slot for each of the neighbours, of which a vector has at most NEIGHBOURS each way.
+                slots = np.zeros((len(sizes), 2 * NEIGHBOURS, length // 8))
+                slots[center[own], place[own]] = unit([content[i] for i in own])
+                entry = np.full(slots.shape[:2], -1)
+                entry[center[own], place[own]] = own
+                cosine = slots @ slots.transpose(0, 2, 1)
+                least = np.where(entry >= 0, worst[entry] + 1e-12, np.inf)
+                better = (cosine > least[:, :, None]) & (entry >= 0)[:, None, :] & ~np.eye(2 * NEIGHBOURS, dtype=bool)
+                k, a, b = np.nonzero(better)
+                yield _edges(ids[entry[k, a]], ids[entry[k, b]], cosine[k, a, b])
+
+    found = members.mapInArrow(compare, EDGE)
     return nearest_of(graph.union(found))
 
 
