@@ -1,15 +1,11 @@
-"""Near-duplicate embeddings from a neighbour graph built by NN-descent.
+"""Near-duplicate embeddings from a graph of links found among vectors that point the same way.
 
 1.  Equal vectors count once, with their number of copies.
-2.  Random hyperplanes deal vectors into leaves, several times over; the nearest
-    in each leaf are the first neighbour lists.
-3.  NN-descent: around every vector, its neighbours and those that have it as
-    neighbour are compared with each other, and each keeps the nearest.  Rounds end when
-    hardly any list changes.
-4.  A list that is full of links may miss some.  Vectors linked in steps form
-    a group, and each list is enlarged to all links within its group, compared exactly in blocks.
-5.  Links of sampled vectors are counted against all vectors.  If the recall falls short, more leaves are dealt and
-    the descent goes on.
+2.  Random hyperplanes deal vectors into leaves, several times over.  All vectors of a leaf
+    are compared with each other, in blocks if the leaf is crowded, and however many links
+    a vector has, it stays connected with all of them.
+3.  Vectors linked in steps form a group, within which all links are counted exactly.
+4.  Links of sampled vectors are counted against all vectors.  If the recall falls short, more leaves are dealt.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.blocks import compare_in_blocks, groups_of
@@ -27,12 +23,12 @@ from tabwright.llm.common import limit_batches, materialize, read
 from tabwright.llm.components import components
 
 THRESHOLD = 0.95
-NEIGHBOURS, LEAF, TREES = 8, 64, 4
-#: Rounds end when less than this share of list entries is new.
-CHANGED = 0.02
+#: Vectors in a leaf on average, and how often all are dealt.
+LEAF, TREES = 512, 4
+#: Leaves are compared in single precision, so a little below the threshold.
+SLACK = 1e-4
 #: Vectors whose links are counted exactly to measure recall, the least recall, and vectors per block.
 AUDITED, LEAST_RECALL, BLOCK = 256, 0.98, 1024
-EDGE = "a bigint, b bigint, cosine double"
 
 
 def unit(contents: list[bytes]) -> np.ndarray:
@@ -46,8 +42,10 @@ def linked(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return unit(left) @ unit(right).T >= THRESHOLD
 
 
-def _edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cosine, pa.float64())], names=["a", "b", "cosine"])
+def maybe_linked(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """The same for unit vectors in single precision, with some that just miss the threshold."""
+    a, b = (np.frombuffer(b"".join(x), np.float32).reshape(len(x), -1) for x in (left, right))
+    return a @ b.T >= THRESHOLD - SLACK
 
 
 def first_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -65,8 +63,8 @@ def first_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Dat
 
 
 def deal_leaves(nodes: DataFrame, count: int, seed: int) -> DataFrame:
-    """Nearest neighbours within leaves of about LEAF vectors that lie on the same side of random hyperplanes."""
-    bits = max(0, min(40, math.ceil(math.log2(max(1, count) / LEAF))))
+    """Every vector once per tree, as unit vector in single precision; a ``component`` lies on the same side of random hyperplanes."""
+    bits = max(0, min(36, math.ceil(math.log2(max(1, count) / LEAF))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,70 +73,14 @@ def deal_leaves(nodes: DataFrame, count: int, seed: int) -> DataFrame:
             for dim in np.unique(dims).tolist():
                 own = np.flatnonzero(dims == dim)
                 rows = unit([contents[i] for i in own])
+                ids, short = batch.column("id").take(pa.array(own)), pa.array([r.tobytes() for r in rows.astype(np.float32)], pa.binary())
                 for tree in range(TREES):
                     planes = np.random.default_rng([seed, tree, dim]).normal(size=(dim, bits))
-                    side = ((rows @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))).astype(np.int64) if bits else np.zeros(len(own), np.int64)
-                    leaf = side * (TREES << 16) + tree * (1 << 16) + dim % (1 << 16)
-                    yield pa.RecordBatch.from_arrays([pa.array(leaf, pa.int64()), batch.column("id").take(pa.array(own)), pa.array([contents[i] for i in own], pa.binary())], names=["leaf", "id", "content"])
+                    side = (rows @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(own), np.int64)
+                    leaf = (side.astype(np.int64) * TREES + tree) * (1 << 16) + dim % (1 << 16)
+                    yield pa.RecordBatch.from_arrays([pa.array(leaf, pa.int64()), ids, pa.array(np.ones(len(own), np.int64)), short], names=["component", "id", "copies", "content"])
 
-    dealt = materialize(nodes.select("id", "content").mapInArrow(deal, "leaf bigint, id bigint, content binary"), "leaves")
-    # Crowded leaves are cut at random; the descent finds neighbours across the cut.
-    sizes = dealt.groupBy("leaf").agg(F.ceil(F.count("*") / (4 * LEAF)).alias("parts"))
-    cut = dealt.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("id", "leaf"), F.col("parts"))).select("leaf", "part", "id", "content")
-    keys = ["leaf", "part"]
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own in groups_of(batches, keys):
-            ids, rows = own["id"].to_numpy(), unit(list(own["content"]))
-            cosine = rows @ rows.T
-            np.fill_diagonal(cosine, -2)
-            k = min(NEIGHBOURS, len(ids) - 1)
-            if k > 0:
-                best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                yield _edges(np.repeat(ids, k), ids[best].ravel(), np.take_along_axis(cosine, best, 1).ravel())
-
-    return cut.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(nearest, EDGE)
-
-
-def nearest_of(edges: DataFrame) -> DataFrame:
-    """The NEIGHBOURS nearest of each vector among the given edges."""
-    ranked = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= NEIGHBOURS).drop("_rank")
-
-
-def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: compare neighbours of each vector with each other, and keep the nearest."""
-    back = graph.select(F.col("b").alias("center"), F.col("a").alias("id"), F.row_number().over(Window.partitionBy("b").orderBy(F.desc("cosine"), "a")).alias("r"))
-    around = graph.select(F.col("a").alias("center"), F.col("b").alias("id")).union(back.where(F.col("r") <= NEIGHBOURS).select("center", "id")).distinct()
-    worst = graph.groupBy("a").agg(F.when(F.count("*") < NEIGHBOURS, -2.0).otherwise(F.min("cosine")).alias("worst")).withColumnRenamed("a", "id")
-    joined = around.join(nodes.select("id", "content").join(worst, "id"), "id").select("center", "id", "worst", "content")
-
-    members = joined.groupBy("center").agg(F.collect_list(F.struct("id", "worst", "content")).alias("members"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("members")
-            sizes, entries = lists.value_lengths().to_numpy(), lists.flatten()
-            ids, worst, content = (entries.field(k) for k in range(3))
-            ids, worst, content = ids.to_numpy(), worst.to_numpy(), content.to_pylist()
-            center = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            lengths = np.array([len(c) for c in content])
-            for length in np.unique(lengths).tolist():
-                own = np.flatnonzero(lengths == length)
-                # One slot for each of the neighbours, of which a vector has at most NEIGHBOURS each way.
-                slots = np.zeros((len(sizes), 2 * NEIGHBOURS, length // 8))
-                slots[center[own], place[own]] = unit([content[i] for i in own])
-                entry = np.full(slots.shape[:2], -1)
-                entry[center[own], place[own]] = own
-                cosine = slots @ slots.transpose(0, 2, 1)
-                least = np.where(entry >= 0, worst[entry] + 1e-12, np.inf)
-                better = (cosine > least[:, :, None]) & (entry >= 0)[:, None, :] & ~np.eye(2 * NEIGHBOURS, dtype=bool)
-                k, a, b = np.nonzero(better)
-                yield _edges(ids[entry[k, a]], ids[entry[k, b]], cosine[k, a, b])
-
-    found = members.mapInArrow(compare, EDGE)
-    return nearest_of(graph.union(found))
+    return nodes.select("id", "content").mapInArrow(deal, "component bigint, id bigint, copies bigint, content binary")
 
 
 def measured_recall(nodes: DataFrame, links: DataFrame) -> float:
@@ -179,14 +121,9 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     graph, seed = None, 0
     while True:
         dealt = deal_leaves(nodes, count, seed)
-        graph = materialize(nearest_of(dealt if graph is None else graph.union(dealt)), "neighbours")
-        while True:
-            better = materialize(descend(graph, nodes), "neighbours")
-            new = better.join(graph, ["a", "b"], "left_anti").count()
-            graph = better
-            if new <= CHANGED * NEIGHBOURS * count:
-                break
-        groups = materialize(components(graph.where(F.col("cosine") >= THRESHOLD).select("a", "b")), "vector-groups")
+        near = materialize(compare_in_blocks(dealt, dealt, maybe_linked, BLOCK).where("id != other").select("id", "other").distinct(), "neighbours")
+        graph = near if graph is None else graph.union(near)
+        groups = materialize(components(graph), "vector-groups")
         members = groups.join(nodes, F.col("node") == F.col("id")).select("component", "id", "copies", "content")
         links = materialize(compare_in_blocks(members, groups, linked, BLOCK), "vector-links")
         if measured_recall(nodes, links) >= LEAST_RECALL:

@@ -111,3 +111,15 @@ def test_vector_links_equal_brute_force(spark, vectors):
     assert all(rows[i].n_links <= n for i, n in zip(ids, near.sum(1))) and found >= 0.9 * true > 0
     assert all((rows[i].n_links, rows[i].component_id, rows[i].kept) == (0, i, True) for i in (900, 901, 902, 903, 905, 906))
     assert len(rows) == 608
+
+
+def test_links_between_tight_clusters_are_found(spark):
+    """Every vector has more near copies in its own cluster than there are clusters, and links to the other clusters of its family too."""
+    rng = np.random.default_rng(7)
+    families = np.repeat(rng.normal(size=(12, 64)), 10 * 12, axis=0)
+    x = families + np.repeat(rng.normal(size=(12 * 10, 64)) * 0.19, 12, axis=0) + rng.normal(size=families.shape) * 0.01
+    rows = near_vectors.link_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.95
+    assert {r.vec_id: r.n_links for r in rows} == dict(enumerate((near.sum(1) - 1).tolist()))
+    assert {r.component_id for r in rows} == {120 * k for k in range(12)}
