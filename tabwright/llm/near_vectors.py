@@ -5,7 +5,10 @@
     are compared with each other, in blocks if the leaf is crowded, and however many links
     a vector has, it stays connected with all of them.
 3.  Vectors linked in steps form a group, within which all links are counted exactly.
-4.  Links of sampled vectors are counted against all vectors.  If the recall falls short, more leaves are dealt.
+
+How often vectors are dealt follows from the angle at the threshold: whatever the data, a pair that
+close lands on different sides of a random hyperplane with a known probability.  So every pair,
+be it alone or in a large group, is missed with a probability of MISSED at most.
 """
 
 from __future__ import annotations
@@ -18,17 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import compare_in_blocks, groups_of
+from tabwright.llm.blocks import compare_in_blocks
 from tabwright.llm.common import limit_batches, materialize, read
 from tabwright.llm.components import components
 
 THRESHOLD = 0.95
-#: Vectors in a leaf on average, and how often all are dealt.
-LEAF, TREES = 512, 4
+#: Vectors in a leaf on average, and the largest probability that a link's two vectors never share a leaf.
+LEAF, MISSED = 512, 1e-4
 #: Leaves are compared in single precision, so a little below the threshold.
 SLACK = 1e-4
-#: Vectors whose links are counted exactly to measure recall, the least recall, and vectors per block.
-AUDITED, LEAST_RECALL, BLOCK = 256, 0.98, 1024
+#: Vectors per block.
+BLOCK = 1024
 
 
 def unit(contents: list[bytes]) -> np.ndarray:
@@ -62,9 +65,16 @@ def first_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Dat
     return kept.mapInArrow(pack, "id bigint, content binary")
 
 
-def deal_leaves(nodes: DataFrame, count: int, seed: int) -> DataFrame:
-    """Every vector once per tree, as unit vector in single precision; a ``component`` lies on the same side of random hyperplanes."""
+def planes_and_trees(count: int) -> tuple[int, int]:
+    """Hyperplanes that make leaves of about LEAF vectors, and how often to deal so that a link is missed with a probability of MISSED at most."""
     bits = max(0, min(36, math.ceil(math.log2(max(1, count) / LEAF))))
+    together = (1 - math.acos(THRESHOLD) / math.pi) ** bits
+    return bits, math.ceil(math.log(MISSED) / math.log1p(-together)) if bits else 1
+
+
+def deal_leaves(nodes: DataFrame, count: int) -> DataFrame:
+    """Every vector once per tree, as unit vector in single precision; a ``component`` lies on the same side of random hyperplanes."""
+    bits, trees = planes_and_trees(count)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,37 +84,15 @@ def deal_leaves(nodes: DataFrame, count: int, seed: int) -> DataFrame:
                 own = np.flatnonzero(dims == dim)
                 rows = unit([contents[i] for i in own])
                 ids, short = batch.column("id").take(pa.array(own)), pa.array([r.tobytes() for r in rows.astype(np.float32)], pa.binary())
-                for tree in range(TREES):
-                    planes = np.random.default_rng([seed, tree, dim]).normal(size=(dim, bits))
+                for tree in range(trees):
+                    planes = np.random.default_rng([tree, dim]).normal(size=(dim, bits))
                     side = (rows @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(own), np.int64)
-                    leaf = (side.astype(np.int64) * TREES + tree) * (1 << 16) + dim % (1 << 16)
+                    leaf = (side.astype(np.int64) * trees + tree) * (1 << 16) + dim % (1 << 16)
                     yield pa.RecordBatch.from_arrays([pa.array(leaf, pa.int64()), ids, pa.array(np.ones(len(own), np.int64)), short], names=["component", "id", "copies", "content"])
 
     return nodes.select("id", "content").mapInArrow(deal, "component bigint, id bigint, copies bigint, content binary")
 
 
-def measured_recall(nodes: DataFrame, links: DataFrame) -> float:
-    """Share of the links of AUDITED vectors, counted against all vectors, that were found."""
-    sample = nodes.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "content").collect()
-    shared = nodes.sparkSession.sparkContext.broadcast([(r.id, bytes(r.content)) for r in sample])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = batch.column("content").to_pylist()
-            for dim in {len(c) for c in contents}:
-                queries = [(i, c) for i, c in shared.value if len(c) == dim]
-                if queries:
-                    own = np.array([len(c) == dim for c in contents])
-                    near = linked([c for _, c in queries], [c for c in contents if len(c) == dim])
-                    copies = batch.column("copies").to_numpy()[own]
-                    same = np.array([i for i, _ in queries])[:, None] == batch.column("id").to_numpy()[own]
-                    yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in queries], pa.int64()), pa.array(((near & ~same) @ copies).astype(np.int64))], names=["id", "links"])
-
-    true = nodes.select("id", "content", "copies").mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("all"))
-    totals = true.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").agg(F.sum("all"), F.sum(F.least("all", F.coalesce("links", F.lit(0))))).first()
-    return totals[1] / totals[0] if totals[0] else 1.0
-
-
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Links and group of every vector.
 
@@ -117,19 +105,11 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     limit_batches(vectors.sparkSession)
     packed = materialize(first_vectors(vectors, id_column, vector_column), "vectors")
     nodes = materialize(packed.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    count = nodes.count()
-    graph, seed = None, 0
-    while True:
-        dealt = deal_leaves(nodes, count, seed)
-        near = materialize(compare_in_blocks(dealt, dealt, maybe_linked, BLOCK).where("id != other").select("id", "other").distinct(), "neighbours")
-        graph = near if graph is None else graph.union(near)
-        groups = materialize(components(graph), "vector-groups")
-        members = groups.join(nodes, F.col("node") == F.col("id")).select("component", "id", "copies", "content")
-        links = materialize(compare_in_blocks(members, groups, linked, BLOCK), "vector-links")
-        if measured_recall(nodes, links) >= LEAST_RECALL:
-            break
-        seed += 1
-
+    dealt = deal_leaves(nodes, nodes.count())
+    near = compare_in_blocks(dealt, dealt, maybe_linked, BLOCK).where("id != other").select("id", "other").distinct()
+    groups = materialize(components(near), "vector-groups")
+    members = groups.join(nodes, F.col("node") == F.col("id")).select("component", "id", "copies", "content")
+    links = materialize(compare_in_blocks(members, groups, linked, BLOCK), "vector-links")
     joined = components(links.select("id", "other")).select(F.col("node").alias("id"), "component")
     totals = nodes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(joined, "id", "left")
     found = totals.select("content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))

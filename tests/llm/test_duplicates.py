@@ -123,3 +123,16 @@ def test_links_between_tight_clusters_are_found(spark):
     near = x @ x.T >= 0.95
     assert {r.vec_id: r.n_links for r in rows} == dict(enumerate((near.sum(1) - 1).tolist()))
     assert {r.component_id for r in rows} == {120 * k for k in range(12)}
+
+
+def test_single_pairs_are_found_beside_a_large_group(spark):
+    """A third of the vectors are near copies of one; the others form pairs just above the threshold."""
+    rng = np.random.default_rng(8)
+    one, a, b = rng.normal(size=64), rng.normal(size=(2000, 64)), rng.normal(size=(2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    x = np.concatenate([a, 0.952 * a + (1 - 0.952**2) ** 0.5 * b, one + rng.normal(size=(2000, 64)) * 0.01])
+    rows = {r.vec_id: r for r in near_vectors.link_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")).collect()}
+    assert sum(rows[i].component_id == rows[i + 2000].component_id == i for i in range(2000)) >= 1998
+    assert all(rows[i].n_links == 1999 for i in range(4000, 6000))
