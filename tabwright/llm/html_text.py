@@ -7,7 +7,9 @@ body to that node is the threshold for taking in what stands beside the path.
 
 Elements that never belong to the article (menus, footers, forms, adverts,
 notices, comments, ...) are recognised by tag, role, class and id and left out
-of the counts and of the text.
+of the counts and of the text.  Such marks also stand on wrappers of the whole page
+(a form, a class like "with-sidebar"), so an element that holds most of the page's
+text stays, and its density decides.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +58,11 @@ LEFT_OUT_NAMES = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion recommended related "
     "replies respond share sharing sidebar skyscraper social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Elements that are left out unless they hold most of the text; the others of LEFT_OUT never hold the article.
+WRAPPERS = frozenset("aside form header".split())
+#: Names that say what an element holds when they begin its class or id. It then stays only if hardly any text is elsewhere.
+TELLING_NAMES = frozenset("comment comments consent cookie cookies discussion disqus gdpr replies respond".split())
+MOST, NEARLY_ALL = 0.5, 0.9
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 CORE = frozenset(["article", "main"])
 
@@ -62,12 +70,14 @@ CORE = frozenset(["article", "main"])
 class Node:
     """An element with the counts of its subtree."""
 
-    __slots__ = ("tag", "parent", "children", "out", "first", "last", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "out", "share", "first", "last", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         self.children: list[Node] = []
         self.out = False
+        #: The share of the page's text above which the element stays although it is marked.
+        self.share = 1.0
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = 0.0
@@ -77,15 +87,21 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)} if text.strip(" /") else {}
 
 
-def _left_out(tag: str, attributes: dict[str, str], inside_core: bool) -> bool:
-    if tag in LEFT_OUT or (tag == "header" and not inside_core):
-        return True
+def _left_out(tag: str, attributes: dict[str, str], inside_core: bool, inside_form: bool) -> float | None:
+    """None for an element that counts, else the share of the page's text above which it stays nevertheless."""
+    if tag in LEFT_OUT - WRAPPERS or (inside_form and tag in ("label", "legend")):
+        return 1.0
+    if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
+        return None if tag in ("html", "body", "main") else 1.0
+    marked = tag in LEFT_OUT or (tag == "header" and not inside_core)
     if not attributes or tag in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or attributes.get("role", "").lower() in LEFT_OUT_ROLES or re.search(r"display\s*:\s*none", attributes.get("style", "")):
-        return True
-    names = {p.lower() for p in NAME_PART.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
-    return bool(names & LEFT_OUT_NAMES) or ("header" in names and not inside_core)
+        return MOST if marked else None
+    given = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    names = {p.lower() for p in NAME_PART.findall(given)}
+    if names & TELLING_NAMES and any(m[0].lower() in TELLING_NAMES for m in map(NAME_PART.match, given.split()) if m):
+        return NEARLY_ALL
+    marked = marked or attributes.get("role", "").lower() in LEFT_OUT_ROLES or bool(names & LEFT_OUT_NAMES) or ("header" in names and not inside_core)
+    return MOST if marked else None
 
 
 def parse(page: str) -> tuple[Node, list[str]]:
@@ -126,7 +142,9 @@ def parse(page: str) -> tuple[Node, list[str]]:
             _close(stack, len(stack) - 1, len(pieces))
         parent = stack[-1]
         node = Node(tag, parent, len(pieces))
-        node.out = _left_out(tag, _attributes(match["attrs"] or match["attrs2"] or ""), any(n.tag in CORE for n in stack))
+        share = _left_out(tag, _attributes(match["attrs"] or match["attrs2"] or ""), any(n.tag in CORE for n in stack), any(n.tag == "form" for n in stack))
+        if share is not None:
+            node.out, node.share = True, share
         parent.children.append(node)
         if tag not in VOID:
             stack.append(node)
@@ -171,12 +189,34 @@ def _keep_wrapped_articles(root: Node) -> None:
         waiting.extend((c, [*above, node]) for c in node.children)
 
 
+def _keep_wrapped_text(root: Node, pieces: list[str]) -> None:
+    """A marked element that holds most of the page's text outside links stays, unless an article stands elsewhere."""
+    sizes, cores, marked, waiting = [len(p.strip()) for p in pieces], [], [], [(root, False)]
+    while waiting:
+        node, inside = waiting.pop()
+        if node.tag == "a" or (node.out and node.share == 1.0):
+            sizes[node.first : node.last] = [0] * (node.last - node.first)
+            continue
+        if node.out:
+            marked.append(node)
+        elif node.tag in CORE and not inside:
+            cores.append(node)
+        waiting.extend((c, inside or node.out or node.tag in CORE) for c in node.children)
+    total = [0, *accumulate(sizes)]
+    text = lambda n: total[n.last] - total[n.first]
+    for node in marked:
+        if text(node) > node.share * total[-1]:
+            apart = [c for c in cores if c.last <= node.first or node.last <= c.first]
+            node.out = any(map(text, apart))
+
+
 def main_text(page: str | None) -> str:
     """The article's text: character references decoded, white space single, blocks in page order."""
     if not page:
         return ""
     root, pieces = parse(page)
     _keep_wrapped_articles(root)
+    _keep_wrapped_text(root, pieces)
     nodes = _in_order(root)
     _measure(nodes, pieces)
     best = max(nodes, key=lambda n: sum(c.density for c in n.children if not c.out))

@@ -68,6 +68,18 @@ def test_main_text_of_made_up_pages():
     assert html_text.main_text(deep) == "deep"
 
 
+def test_marked_wrappers_keep_the_article():
+    """Pages made up for the test, with the whole body in an element that is marked like a menu or form."""
+    text = "The first paragraph of the article, long enough to be read. And the second one, which is no shorter than that."
+    body = f"<h1>Title</h1><p>{text[:60]}</p><p>{text[60:]}</p>"
+    small = '<label>Name</label><select><option>One</select><div class="sidebar">Beside the point.</div><div id="comments"><p>Well said!</p></div>'
+    for start, end in (("<form action=x>", "</form>"), ('<div class="content with-sidebar">', "</div>"), ('<div id="page-no-comments">', "</div>"), ('<form><div class="widget Blog">', "</div></form>")):
+        assert html_text.main_text(f"<body>{start}<div>{body}</div>{small}{end}<footer>End</footer>") == f"Title {text}"
+    # Comments longer than the article are still none of it.
+    assert html_text.main_text(f"<div>{body}</div><div class='comments-area'><p>{text * 3}</p></div>") == f"Title {text}"
+    assert html_text.main_text(f"<article>{body}</article><aside><p>{text * 3}</p></aside>") == f"Title {text}"
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id bigint, url string, html string, text string")
     out = html_text.extract_main_text(pages)
