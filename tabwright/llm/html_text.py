@@ -223,15 +223,17 @@ def main_text(page: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    core = next((n for n in path if n.tag in CORE), None)
-    if core:
-        chosen = [core]
-    else:
-        threshold = min(n.density for n in path)
-        beside = [c for n in path[1:] for c in n.children if not c.out and c not in path]
-        chosen = [best] + [c for c in beside if (c.density >= threshold or c.tag in HEADINGS) and 2 * c.link_chars <= c.chars]
-        if best is root or not root.children:
-            chosen = [root]
+    # All of the nearest <article> or <main> is taken, and what stands beside the path up to the outermost one, or to the body.
+    cores = [k for k, n in enumerate(path) if n.tag in CORE]
+    first, last = (cores[0], cores[-1]) if cores else (0, len(path) - 1)
+    threshold = min(n.density for n in path)
+    on_path = set(path)
+    beside = [c for n in path[first + 1 : last + 1] for c in n.children if not c.out and c not in on_path]
+    # Inside <main> or <article>, its header and further articles count however short they are.
+    taken = HEADINGS | {"article", "header", "hgroup"} if cores else HEADINGS
+    chosen = [path[first]] + [c for c in beside if (c.density >= threshold or c.tag in taken) and 2 * c.link_chars <= c.chars]
+    if not cores and (best is root or not root.children):
+        chosen = [root]
     kept = "".join(["".join([*_texts(n, pieces), "\n"]) for n in sorted(chosen, key=lambda n: n.first)])
     return " ".join(html.unescape(kept).split())
 

@@ -80,6 +80,17 @@ def test_marked_wrappers_keep_the_article():
     assert html_text.main_text(f"<article>{body}</article><aside><p>{text * 3}</p></aside>") == f"Title {text}"
 
 
+def test_headings_and_further_articles_beside_the_nearest_one():
+    """Pages made up for the test."""
+    parts = [f"Part {k} of the story is told in a paragraph of some length, and it goes on for a while{' and a while' * k}." for k in range(3)]
+    page = "".join(f"<article><p>{p}</p><p>{p}</p></article>" for p in parts)
+    links = "<ul><li><a href=1>One more story</a><li><a href=2>And another</a></ul>"
+    assert html_text.main_text(f"<main><h1>Title</h1><article><p>{parts[0]}</p><p>{parts[1]}</p></article>{links}</main><p>Imprint</p>") == f"Title {parts[0]} {parts[1]}"
+    assert html_text.main_text(f"<main><header><h1>Title</h1></header><div>{page}</div></main>") == " ".join(["Title", *(f"{p} {p}" for p in parts)])
+    long = f"<article><p>{parts[2]}</p><p>{parts[2]}</p><p>{parts[2]}</p></article><article><p>{parts[0]}</p></article>"
+    assert html_text.main_text(f"<main><h1>Title</h1>{long}</main>") == " ".join(["Title", *[parts[2]] * 3, parts[0]])
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id bigint, url string, html string, text string")
     out = html_text.extract_main_text(pages)
