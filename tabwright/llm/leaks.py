@@ -6,7 +6,8 @@ is the share of the item's weight that it contains.  The block-max WAND test
 skips what cannot reach the threshold: items of whose rarer terms a passage has
 too few, then whole passages by each term's largest weight, then blocks of items by the
 largest weight in the block.  Only the rest is scored.  What passes the threshold is verified: enough word triples of the
-question and of the answer must stand in the passage.
+question and of the answer must stand in the passage.  One changed word breaks three triples, too many of
+a short question or answer, so those may also stand there with a few words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tabwright.llm.words import plain_words
 K1, B = 1.2, 0.75
 #: Least share of an item's weight, and of the triples of its question and answer, in a passage.
 SCORE, OVERLAP = 0.6, 0.6
+#: Questions and answers of at most so many words count as short.
+SHORT = 9
 #: Weight of an item's most common terms that the first test does without.
 COMMON = 0.4
 #: Items in a block, and bytes of item text in one index; more items make more indexes.
@@ -142,12 +145,26 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def overlap(part: list[str], passage: list[str]) -> float:
-    """Share of the part's word triples that the passage has; shorter parts count as one run, empty ones as found."""
+    """Share of the part's word triples that the passage has; shorter parts count as one run, empty ones as found.
+
+    For a short part it is the share of words that need no change to find it in the passage, if that is more.
+    """
     n = min(3, len(part))
     if not n:
         return 1.0
     wanted = set(zip(*(part[k:] for k in range(n))))
-    return len(wanted & set(zip(*(passage[k:] for k in range(n))))) / len(wanted)
+    share = len(wanted & set(zip(*(passage[k:] for k in range(n))))) / len(wanted)
+    return max(share, 1 - changes(part, passage) / len(part)) if share < OVERLAP and len(part) <= SHORT else share
+
+
+def changes(part: list[str], passage: list[str]) -> int:
+    """Fewest words to change, add or leave out so that the part stands somewhere in the passage."""
+    least = [0] * (len(passage) + 1)
+    for k, word in enumerate(part, 1):
+        before, least = least, [k]
+        for at, other in enumerate(passage):
+            least.append(min(before[at] + (word != other), before[at + 1] + 1, least[at] + 1))
+    return min(least)
 
 
 def build_indexes(items: DataFrame) -> Iterator[ItemIndex]:

@@ -54,6 +54,15 @@ def test_leaks_are_found_whole_and_nothing_else(spark, odd_docs):
     assert leaks.find_leaks(odd_docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_a_changed_word(spark):
+    items = [(i, " ".join(f"q{i}x{k}" for k in range(7)), " ".join(f"a{i}x{k}" for k in range(7))) for i in range(40)]
+    filler = " ".join(f"f{k}" for k in range(50))
+    docs = [(i, f"{filler} {q.replace(f'q{i}x3', 'other')} {a.replace(f'a{i}x3', 'word')} {filler}") for i, q, a in items]
+    docs += [(100 + i, f"{filler} {q} {' '.join(reversed(a.split()))}") for i, q, a in items]  # the answer's words in another order
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(40)}
+
+
 PAGE = """<html><head><title>No</title></head><body><header class=site><a href=/>Home</a></header>
 <div class="cookie-notice">Please accept everything on this page before you read on.</div><ul class=menu><li><a href=1>One</a><li><a href=2>Two</a></ul>
 <div><h1>Title &amp; more</h1><p>First   paragraph with <b>bold</b>
