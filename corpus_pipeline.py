@@ -28,9 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Cut passages out of texts that an earlier document holds; documents of which nothing is left go."""
-    left = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return left.where("text is null or trim(text) != ''")
+    """Cut passages out of texts that an earlier document holds; documents of which that leaves nothing go."""
+    left = remove_repeats(docs.withColumn("_blank", F.trim("text") == "")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return left.where("text is null or _blank or trim(text) != ''").drop("_blank")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

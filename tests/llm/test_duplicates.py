@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tabwright.llm import near_duplicates, near_vectors, repeats
 from tabwright.llm.components import components
 
@@ -48,6 +49,13 @@ def test_removing_repeats_keeps_all_rows_and_columns(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_only_documents_emptied_by_the_cut_go(spark):
+    text = " ".join(f"word{k}" for k in range(100))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, ""), (4, "  "), (5, None)], "doc_id bigint, text string")
+    left = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert left.columns == ["doc_id", "text", "n_chars"] and {r.doc_id for r in left.collect()} == {1, 3, 4, 5}
+
+
 def jaccard(a: str, b: str) -> float:
     grams = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in (a.split(), b.split())]
     return len(grams[0] & grams[1]) / len(grams[0] | grams[1])
