@@ -113,8 +113,10 @@ def gumbel(key: Column, seed: int) -> Column:
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
-    """The k-th largest value, from a few passes that each count values in 1,000 ranges."""
-    low, high = df.agg(F.min(column), F.max(column)).first()
+    """The k-th largest value, or the smallest if there are fewer, from a few passes that each count values in 1,000 ranges."""
+    low, high, count = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    if k >= count:
+        return low
     above = 0
     while high > low and (width := (high - low) / 1000) > abs(high) * 1e-12:
         part = df.where(F.col(column).between(low, high))

@@ -32,6 +32,7 @@ def test_kth_largest_equals_sorting(spark):
     values = [rng.choice([rng.gauss(0, 1), 0.5, rng.gauss(0, 1e6)]) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "v double").cache()
     assert [quality.kth_largest(df, "v", k) for k in (1, 700, 1500, 3000)] == [sorted(values, reverse=True)[k - 1] for k in (1, 700, 1500, 3000)]
+    assert quality.kth_largest(df, "v", 4500) == min(values)
 
 
 def test_leaks_are_found_whole_and_nothing_else(spark, odd_docs):
