@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import limit_batches, read
+from tabwright.llm.common import freeing, limit_batches, read
 from tabwright.llm.pretokenize import split_texts
 
 #: Encoded words a worker keeps before it starts its table anew.
@@ -170,6 +170,10 @@ class WordEncoder:
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self._known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self._known = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         # Special tokens written out in a text become their id at once and split the text there.
         parts = [self._special.split(t) if self._special else [t] for t in texts]
@@ -222,8 +226,9 @@ def encode_texts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=["id", "token_ids", "decoded"]
             )
+        encoder.forget()
 
-    encoded = source.mapInArrow(encode, f"id {id_type}, token_ids binary, decoded string")
+    encoded = source.mapInArrow(freeing(encode), f"id {id_type}, token_ids binary, decoded string")
     return encoded.withColumnRenamed("id", id_column)
 
 

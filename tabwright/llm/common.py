@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.llm.words import forget_words
 from tabwright.session import ensure_checkpoint_dir
 
 #: Arrow batches handed to Python hold at most this many bytes, so one batch of long texts fits a worker.
@@ -22,6 +26,31 @@ def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
+def give_back_memory() -> None:
+    """Empty the worker's word table and return its free memory to the system."""
+    forget_words()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def freeing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work``, after whose last batch the worker gives its memory back.
+
+    Spark keeps Python workers for the next stages, so what one stage leaves behind
+    would add to what the next one needs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            give_back_memory()
+
+    return run
+
+
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.llm.blocks import compare_in_blocks
-from tabwright.llm.common import limit_batches, materialize, read
+from tabwright.llm.common import freeing, limit_batches, materialize, read
 from tabwright.llm.components import components
-from tabwright.llm.words import WordHashes, mixed, plain_words, shingles
+from tabwright.llm.words import mixed, plain_words, shingles, word_hashes
 
 WORDS, THRESHOLD = 5, 0.8
 HASHES, RECALL = 128, 0.999
@@ -33,7 +33,6 @@ MARGIN = 0.15
 BLOCK = 256
 NULL_ID = -(1 << 63)
 
-_hashes = WordHashes()
 _FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH = "id bigint, class bigint, n int, bands array<bigint>, signature binary"
 
@@ -49,7 +48,7 @@ def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, hashes: i
 
 def shingle_set(text: str) -> np.ndarray:
     """Hashes of the different word 5-grams of a plain text; a shorter text is one, an empty one none."""
-    return np.unique(shingles(_hashes.of(text.split()), WORDS))
+    return np.unique(shingles(word_hashes(text.split()), WORDS))
 
 
 def signature(grams: np.ndarray) -> np.ndarray:
@@ -84,7 +83,7 @@ def sketches(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
                 names=["id", "class", "n", "bands", "signature"],
             )
 
-    return source.mapInArrow(sketch, SKETCH)
+    return source.mapInArrow(freeing(sketch), SKETCH)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -165,7 +164,7 @@ def _with_sets(members: DataFrame) -> DataFrame:
             grams = pa.array([shingle_set(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("component", "id", "copies")], grams], names=["component", "id", "copies", "content"])
 
-    return members.mapInArrow(sets, "component bigint, id bigint, copies bigint, content binary")
+    return members.mapInArrow(freeing(sets), "component bigint, id bigint, copies bigint, content binary")
 
 
 def similar_sets(left: list[bytes], right: list[bytes]) -> np.ndarray:

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import limit_batches, materialize, read
-from tabwright.llm.words import WordHashes, mixed, words_and_marks
+from tabwright.llm.common import freeing, limit_batches, materialize, read
+from tabwright.llm.words import mixed, word_hashes, words_and_marks
 
 #: Hash buckets for single words; as many again for word pairs.
 BUCKETS = 1 << 18
@@ -39,8 +39,6 @@ PLAUSIBLE = -3.0
 #: Weights are raised to this power, which keeps the draw close to the ranking.
 SHARPNESS = 4.0
 
-_hashes = WordHashes()
-
 
 def features(text: str) -> np.ndarray:
     """Buckets of a text's words and pairs of neighbouring words, each as often as it occurs.
@@ -48,7 +46,7 @@ def features(text: str) -> np.ndarray:
     A text of at least eight pairs, half of them repeats, gives each bucket
     once and the mark for repetitive text.
     """
-    words = _hashes.of(text.split())
+    words = word_hashes(text.split())
     single = (words >> np.uint64(13)) % np.uint64(BUCKETS)
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(BUCKETS) + np.uint64(BUCKETS)
     found = np.concatenate([single, pairs]).astype(np.int64)
@@ -81,7 +79,7 @@ def fit(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_
         used = np.flatnonzero(corpus)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(corpus[used]), pa.array(target[used])], names=["bucket", "corpus", "target"])
 
-    counts = source.mapInArrow(count, "bucket bigint, corpus bigint, target bigint").groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+    counts = source.mapInArrow(freeing(count), "bucket bigint, corpus bigint, target bigint").groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
     found = counts.toArrow()  # one row per bucket at most
     corpus, target = np.zeros(ALL_BUCKETS + 1), np.zeros(ALL_BUCKETS + 1)
     at = found.column("bucket").to_numpy()
@@ -103,7 +101,7 @@ def score(docs: DataFrame, ratio: np.ndarray, id_column: str = "doc_id", text_co
             values = [float(model[features(t)].sum(dtype=np.float64)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, pa.float64())], names=["id", "log_ratio"])
 
-    return source.mapInArrow(weigh, f"id {source.schema['id'].dataType.simpleString()}, log_ratio double")
+    return source.mapInArrow(freeing(weigh), f"id {source.schema['id'].dataType.simpleString()}, log_ratio double")
 
 
 def gumbel(key: Column, seed: int) -> Column:

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.llm.common import limit_batches, read
+from tabwright.llm.common import freeing, limit_batches, read
 
 LENGTH = 100
 #: Bytes of text whose strings share a bucket, and bytes hashed at a time.
@@ -325,8 +325,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     yield _span_rows(ids, starts.astype(np.int64), starts.astype(np.int64) + counts + LENGTH - 1)
         yield _span_rows(*search_bucket(packs))
 
-    packs = source.mapInArrow(deal, "bucket bigint, pack binary")
-    found = packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find, "key bigint, span bigint")
+    packs = source.mapInArrow(freeing(deal), "bucket bigint, pack binary")
+    found = packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(freeing(find), "key bigint, span bigint")
     return found.groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 

@@ -36,6 +36,20 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: The one word table of a worker; all operators share it.
+_table = WordHashes()
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """Hash of each word, looked up in the worker's table."""
+    return _table.of(words)
+
+
+def forget_words() -> None:
+    """Empty the worker's table."""
+    _table.clear()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly (a finalizer of xor-shifts and multiplications)."""
     out = values ^ (values >> np.uint64(30))
