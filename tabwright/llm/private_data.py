@@ -41,7 +41,7 @@ LOOSE = {
 NEEDS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\]?\.[0-9]|\[\.\]", "card": "[0-9]{4}[ -]?[0-9]{4}", "phone": "[0-9]{2}"}
 CUES = r"(?i)(?:mail|contact|write to|tel|phone|call|mobile|fax|host|server|address|card|visa|pay)[^\p{L}]*\z"
 
-#: Share of certain finds that proposals from the threshold up must reach on the documents kept out.
+#: Share of certain finds that proposals above the threshold must reach on the documents kept out.
 PRECISION = 0.9
 TREES, DEPTH = 12, 3
 BLOCK = 256
@@ -162,7 +162,7 @@ def tree_value(node, feature: Callable[[int], Column]) -> Column:
 
 
 def fit_score(found: DataFrame) -> tuple[Callable[[Column], Column], dict[str, float]] | None:
-    """A score for feature arrays and the threshold of every kind, or None where there is nothing to tell apart.
+    """A score for feature arrays and the threshold that each kind must exceed, or None where there is nothing to tell apart.
 
     ``found`` has ``id`` and ``proposals``.  Four fifths of the ids train the trees, the others set the thresholds.
     """
@@ -183,8 +183,10 @@ def fit_score(found: DataFrame) -> tuple[Callable[[Column], Column], dict[str, f
     # Share of certain finds among all held-out proposals that score at least as much.
     scored = vectors.where("held_out").withColumn("score", score(F.col("features"))).groupBy("kind", "score").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("sure"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
-    good = scored.withColumn("share", F.sum("sure").over(above) / F.sum("n").over(above)).where(F.col("share") >= PRECISION)
-    return score, {r.kind: r.least for r in good.groupBy("kind").agg(F.min("score").alias("least")).collect()}  # one row per kind
+    shares = scored.withColumn("share", F.sum("sure").over(above) / F.sum("n").over(above))
+    # The highest score that is not good enough, and at least 0, where both answers are equally likely.
+    limit = F.greatest(F.max(F.when(F.col("share") < PRECISION, F.col("score"))), F.lit(0.0))
+    return score, {r.kind: r.limit for r in shares.groupBy("kind").agg(limit.alias("limit")).collect()}  # one row per kind
 
 
 def find_private(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -203,8 +205,8 @@ def find_private(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     fitted = fit_score(found)
     spans = F.col("certain")
     if fitted:
-        score, least = fitted
-        enough = lambda p: F.coalesce(*[F.when(p["kind"] == k, score(p["features"]) >= v) for k, v in least.items()], F.lit(False))
+        score, limits = fitted
+        enough = lambda p: F.coalesce(*[F.when(p["kind"] == k, score(p["features"]) > v) for k, v in limits.items()], F.lit(False))
         apart = lambda p: ~F.exists("certain", lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))
         added = F.transform(F.filter("proposals", lambda p: ~p["certain"] & enough(p) & apart(p)), lambda p: F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
         rank = lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("k"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
