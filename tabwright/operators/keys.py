@@ -61,3 +61,21 @@ def assign_missing_keys(df: DataFrame, key: str, order: Sequence[Column | str],
     pending = df.where(F.col(key).isNull()).drop(key)
     numbered = assign_sequence(pending, order, top, key, partitions)
     return df.where(F.col(key).isNotNull()).unionByName(numbered.select(*columns))
+
+
+def replace_by_key(df: DataFrame, column: str, dictionary: DataFrame, value: str, key: str, count: str) -> DataFrame:
+    """Replace ``column`` by the ``key`` that ``dictionary`` gives its value; nulls stay null and no row is lost.
+
+    ``dictionary`` has each ``value`` once, with the number of rows that hold it in ``count``.  Values with more
+    than a partition's share of all rows would overload the task that joins them, so these, fewer than there are
+    partitions, are broadcast, and only the others are shuffled.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = dictionary.agg(F.sum(count)).first()[0] or 0
+    pairs = dictionary.select(F.col(value).alias("_value"), F.col(key).alias("_key"), (F.col(count) * parts > total).alias("_busy"))
+    columns = [F.col("_key").alias(key) if c == column else F.col(c) for c in df.columns]
+    match = F.col(column) == F.col("_value")
+    known = df.join(F.broadcast(pairs.where("_busy")), match, "left")
+    settled = known.where(F.col(column).isNull() | F.col("_key").isNotNull()).select(*columns)
+    others = known.where(F.col(column).isNotNull() & F.col("_key").isNull()).select(*df.columns)
+    return settled.unionByName(others.join(pairs.where("not _busy"), match, "left").select(*columns))

@@ -9,24 +9,29 @@ version and switches them, with the purged log, in one commit.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.money import is_even_number, parity_verdict
 from tabwright.functions.parsing import strict_bigint
+from tabwright.functions.text import datetime_text
 from tabwright.functions.time import resolve_target, ts_lit
 from tabwright.operators.history import restore_as_of
 from tabwright.operators.integrity import ColumnRule, column_violations, foreign_key_violations
-from tabwright.operators.mutations import change_rows, delete_by_key, update_by_key
+from tabwright.operators.keys import assign_sequence, max_key, replace_by_key
+from tabwright.operators.mutations import change_rows, delete_by_key, delete_where, insert_rows, update_by_key, update_where
+from tabwright.operators.ranges import next_event, split_ranges, with_nearest, with_running_count
 from tabwright.operators.relational import lookup_by_key
-from tabwright.operators.sequence import time_bucket, with_neighbors, with_ordinal
 from tabwright.plans.audit import purge_after
-from tabwright.plans.shop_tables import CUSTOMERS, OPERATIONS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, normalised_table, valid_entries
-from tabwright.session import store_path
+from tabwright.plans.shop_tables import CUSTOMERS, OPERATIONS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, encode_image, normalised_table, valid_entries
+from tabwright.session import fresh_run_path, store_path
 from tabwright.sources.export import insert_statements
 from tabwright.sources.schemas import SCHEMAS
-from tabwright.sources.tables import TableStore, read_table
+from tabwright.sources.tables import TableStore, current_paths, read_current, read_table
 
 # Example parameters for the job entry points.
 DEFAULT_AS_OF = "2025-04-01 00:00:00"
@@ -62,16 +67,17 @@ def restore_order_items_as_of(spark: SparkSession, base: str, t: str | dt.dateti
     return _restore_job(spark, base, ORDER_ITEMS, t)
 
 
-def restore_shop(spark: SparkSession, base: str, t: str | dt.datetime, shared: DataFrame | None = None) -> dict[str, DataFrame]:
+def restore_shop(spark: SparkSession, base: str, t: str | dt.datetime, shared: DataFrame | None = None, store: TableStore | None = None) -> dict[str, DataFrame]:
     """All three shop tables at ``t``; the log is validated and de-duplicated once for the three.
 
     Only entries after ``t`` can change a restored row.  Within one query the
     three restores reuse the same shuffle; a caller running several actions
-    can pass ``shared`` (see ``entries_after``) cached.
+    can pass ``shared`` (see ``entries_after``) cached.  With a ``store``, tables and log are
+    read as its last commits left them.
     """
-    log = read_table(spark, base, "audit_log")
+    log = read_current(spark, base, "audit_log", store)
     after = shared if shared is not None else entries_after(log, t)
-    return {name: restore_shop_table(log, read_table(spark, base, SHOP_TABLES[name].source), SHOP_TABLES[name], t, after) for name in TABLE_ORDER}
+    return {name: restore_shop_table(log, read_current(spark, base, SHOP_TABLES[name].source, store), SHOP_TABLES[name], t, after) for name in TABLE_ORDER}
 
 
 def entries_after(log: DataFrame, t: str | dt.datetime) -> DataFrame:
@@ -100,16 +106,18 @@ def rollback_shop(spark: SparkSession, base: str, t: str | dt.datetime, store: T
 
     Parents are restored first; every restored table and the purged log are
     written as new versions and checked before one commit switches all four.
-    A failure before the commit leaves the previous versions current.
+    A failure before the commit leaves the previous versions current.  With a ``store``, the
+    rollback starts from what its last commits hold and fails if another commit comes in between.
     """
+    begun = store.last_commit() if store else None
+    log = read_current(spark, base, "audit_log", store)
+    shared = entries_after(log, t).persist()
+    restored = restore_shop(spark, base, t, shared, store)
     store = store or TableStore(spark, store_path(spark, "shop"))
-    shared = entries_after(read_table(spark, base, "audit_log"), t).persist()
-    restored = restore_shop(spark, base, t, shared)
     paths = {}
     for name in TABLE_ORDER:
         paths[SHOP_TABLES[name].source] = store.write_version(restored[name], SHOP_TABLES[name].source)
     written = {name: spark.read.schema(SCHEMAS[SHOP_TABLES[name].source]).parquet(paths[SHOP_TABLES[name].source]) for name in TABLE_ORDER}
-    log = read_table(spark, base, "audit_log")
     paths["audit_log"] = store.write_version(purge_after(log, t), "audit_log")
 
     orphans = shop_orphans(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("orphans"))
@@ -126,7 +134,7 @@ def rollback_shop(spark: SparkSession, base: str, t: str | dt.datetime, store: T
     )
     # Checks run on the written versions before anything becomes current.
     result = summary.collect()
-    store.commit(paths)
+    store.commit(paths, based_on=begun)
     shared.unpersist()
     return spark.createDataFrame(result, "table_name string, rows bigint, orphans bigint, purged bigint")
 
@@ -143,46 +151,129 @@ def rollback_shop_by_offset(
     return rollback_shop(spark, base, resolve_target(now, explicit=explicit, offset_ms=offset_ms))
 
 
+# --------------------------------------------------------------------------- logged changes
+
+
+@dataclass(frozen=True)
+class TableChange:
+    """What a batch does to one shop table.
+
+    ``images`` has the table's columns and ``op``: the new row of an insert (I), the row before an update (U) or
+    delete (D).  ``rows`` is the whole new table, or with ``append`` only what is added to it.
+    """
+
+    table: ShopTable
+    rows: DataFrame
+    images: DataFrame
+    append: bool = False
+
+
+def log_entries(changes: Sequence[TableChange], now: str | dt.datetime, last_id: int) -> DataFrame:
+    """The changes as audit log entries, numbered from above ``last_id``."""
+    parts = []
+    for change in changes:
+        encoded = encode_image(change.images, change.table)
+        parts.append(encoded.select(F.lit(change.table.log_name).alias("table_name"), F.col(change.table.key).cast("string").alias("pk_value"), "changed_data", F.col("op").alias("operation_type"), ts_lit(now).alias("change_time")))
+    entries = reduce(DataFrame.unionByName, parts)
+    return assign_sequence(entries, ["table_name", "pk_value"], last_id, "audit_id").select(*SCHEMAS["audit_log"].fieldNames())
+
+
+def commit_changes(spark: SparkSession, base: str, store: TableStore, changes: Sequence[TableChange], now: str | dt.datetime, based_on: int) -> DataFrame:
+    """Write the changed tables and their log entries and make all of them current in one commit.
+
+    Nothing is current before the commit, so a failed batch leaves tables and log as they were.  The
+    log only gains a folder with the new entries, which are returned.
+    """
+    log = read_current(spark, base, "audit_log", store)
+    added = store.write_version(log_entries(changes, now, max_key(log, "audit_id")), "audit_log")
+    versions = {"audit_log": [*current_paths(base, "audit_log", store), added]}
+    for change in changes:
+        name = change.table.source
+        written = store.write_version(change.rows.select(*change.table.columns), name)
+        versions[name] = [*current_paths(base, name, store), written] if change.append else [written]
+    entries = spark.read.schema(SCHEMAS["audit_log"]).parquet(added)
+    store.commit(versions, {"changes": entries.count()}, based_on)
+    return entries
+
+
+# Value of the order that a customer without a status gets when it is set.
+FIRST_ORDER_AMOUNT = "0.50"
+
+
+def apply_shop_changes(spark: SparkSession, base: str, now: str | dt.datetime = DEFAULT_NOW, store: TableStore | None = None) -> DataFrame:
+    """Clean up the shop and log every change, so that a restore to before ``now`` undoes it.
+
+    Customers without a status get status 0 and one small order each, and order items without a
+    quantity are deleted.  Returns the log entries.  Further batches on the same ``store`` build on this one.
+    """
+    store = store or TableStore(spark, fresh_run_path(spark, "shop"))
+    begun = store.last_commit()
+    customers, orders, items = (read_current(spark, base, SHOP_TABLES[n].source, store) for n in TABLE_ORDER)
+
+    new_customers, updated = update_where(customers, {"status_code": F.lit(0)}, F.col("status_code").isNull())
+    numbered = assign_sequence(updated.select("customer_id"), ["customer_id"], max_key(orders, "order_id"), "order_id")
+    new_orders = numbered.select("order_id", "customer_id", ts_lit(now).alias("order_date"), F.lit(None).cast("string").alias("comment_text"), F.lit(FIRST_ORDER_AMOUNT).cast("decimal(18,2)").alias("amount"))
+    kept_items, deleted = delete_where(items, F.col("qty").isNull())
+
+    changes = [
+        TableChange(CUSTOMERS, new_customers, updated.withColumn("op", F.lit("U"))),
+        TableChange(ORDERS, new_orders, new_orders.withColumn("op", F.lit("I")), append=True),
+        TableChange(ORDER_ITEMS, kept_items, deleted.withColumn("op", F.lit("D"))),
+    ]
+    return commit_changes(spark, base, store, changes, now, begun)
+
+
+PRODUCTS = "prod_id bigint, prod_name string, items bigint"
+
+
+def build_product_table(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Move product names out of the order items into a products table with generated keys.
+
+    Products are inserted by name without a key and numbered from 1.  The order items then hold ``prod_id``
+    instead of the name.  Both tables become current together; returns the products with their number of items.
+    """
+    store = store or TableStore(spark, fresh_run_path(spark, "products"))
+    begun = store.last_commit()
+    items = read_current(spark, base, "shop_order_items", store)
+    names = items.where("product_name is not null").groupBy(F.col("product_name").alias("prod_name")).agg(F.count("*").alias("items"))
+    products = insert_rows(spark.createDataFrame([], PRODUCTS), names, "prod_id", "prod_name", {})
+    paths = {"products": store.write_version(products, "products")}
+    stored = spark.read.schema(PRODUCTS).parquet(paths["products"])
+    paths["shop_order_items_by_product"] = store.write_version(replace_by_key(items, "product_name", stored, "prod_name", "prod_id", "items"), "shop_order_items_by_product")
+    store.commit(paths, based_on=begun)
+    return stored
+
+
 # --------------------------------------------------------------------------- history
 
 
+# Order of a key's log entries; those without a time come last.
+ENTRY_ORDER = ["undated", "change_time", "audit_id"]
+
+
+def entry_ranges(log: DataFrame, table: ShopTable, dated: bool = False) -> DataFrame:
+    """Decoded entries of ``table`` (only those with a time if ``dated``) in ranges over key and order."""
+    entries = decoded_entries(log, table).withColumn("undated", F.col("change_time").isNull())
+    return split_ranges(entries.where("not undated") if dated else entries, [table.key], ENTRY_ORDER)
+
+
 def version_history(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
     """One row per version of each key with its validity interval ``[valid_from, valid_to)``.
 
     Every update or delete entry closes a version (its image) that began at
     the key's previous entry; the current row is the open version after the
-    last entry unless that entry deleted the key.  Neighbours and version
-    numbers are found per hour bucket, so a hot key is spread over tasks.
+    last entry unless that entry deleted the key.  Only a key's last entry meets the current table.
     """
     key, labels = table.key, table.labels
-    entries = decoded_entries(log, table)
-    linked = with_neighbors(entries, [key], ["change_time", "audit_id"], time_bucket("change_time"), ["op"], prev_name="prev", next_name="next")
-    closed = linked.where(F.col("op").isin("U", "D")).select(
-        key,
-        F.col("prev.change_time").alias("valid_from"),
-        F.col("change_time").alias("valid_to"),
-        *labels,
-        F.col("change_time").alias("_seq_t"),
-        F.col("audit_id").alias("_seq_id"),
-        F.lit(0).alias("_seq_final"),
-    )
-    last = linked.where(F.col("next").isNull() & (F.col("op") != "D")).select(key, F.col("change_time").alias("_last_t"), F.col("audit_id").alias("_last_id"))
-    cur = current.select(*table.columns)
-    open_after_log = cur.join(last, on=key, how="inner").select(
-        key, F.col("_last_t").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), *labels, F.col("_last_t").alias("_seq_t"), F.col("_last_id").alias("_seq_id"), F.lit(1).alias("_seq_final")
-    )
-    never_logged = cur.join(entries.select(key).distinct(), on=key, how="left_anti").select(
-        key,
-        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        *labels,
-        F.lit(None).cast("timestamp_ntz").alias("_seq_t"),
-        F.lit(None).cast("bigint").alias("_seq_id"),
-        F.lit(0).alias("_seq_final"),
-    )
-    versions = closed.unionByName(open_after_log).unionByName(never_logged)
-    numbered = with_ordinal(versions, [key], ["_seq_t", "_seq_id", "_seq_final"], time_bucket("_seq_t"), "version")
-    return numbered.select(key, "version", "valid_from", "valid_to", *labels)
+    ranged = entry_ranges(log, table)
+    closes = F.col("op").isin("U", "D")
+    linked = with_nearest(ranged, [key], ENTRY_ORDER, F.struct("change_time"), "prev", later=False)
+    closed = with_running_count(linked, [key], ENTRY_ORDER, closes, "version").where(closes).select(key, "version", F.col("prev.change_time").alias("valid_from"), F.col("change_time").alias("valid_to"), *labels)
+    # Combined map-side: one row per key, however many entries it has.
+    per_key = ranged.groupBy(key).agg(F.max(F.struct(*ENTRY_ORDER, "op")).alias("last"), F.count_if(closes).alias("closed"))
+    still_there = current.select(*table.columns).join(per_key, key, "left").where("last is null or last.op != 'D'")
+    latest = still_there.select(key, (F.coalesce("closed", F.lit(0)) + 1).alias("version"), F.col("last.change_time").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), *labels)
+    return closed.unionByName(latest)
 
 
 def customer_version_history(spark: SparkSession, base: str) -> DataFrame:
@@ -200,26 +291,72 @@ def order_item_version_history(spark: SparkSession, base: str) -> DataFrame:
     return version_history(read_table(spark, base, "audit_log"), read_table(spark, base, "shop_order_items"), ORDER_ITEMS)
 
 
+def next_states(log: DataFrame, current: DataFrame, table: ShopTable, dated: bool = False) -> DataFrame:
+    """Log entries with what the log or the table says about the row after each of them.
+
+    ``next`` is the key's next entry (null after the last), ``exists`` whether there is a row before that entry or,
+    after the last, in the current table, and ``after`` that row.  Only last entries are joined with the table.
+    """
+    key, labels = table.key, table.labels
+    linked = with_nearest(entry_ranges(log, table, dated), [key], ENTRY_ORDER, F.struct("audit_id", "op", *labels), "next")
+    image = F.struct(*[F.col(f"next.{c}").alias(c) for c in labels])
+    inner = linked.where("next is not null").withColumn("exists", F.col("next.op") != "I").withColumn("after", F.when(F.col("exists"), image))
+    now = current.select(key, F.struct(*labels).alias("after"))
+    last = linked.where("next is null").join(now, key, "left").withColumn("exists", F.col("after").isNotNull())
+    return inner.unionByName(last)
+
+
 def noop_update_entries(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
     """Update entries whose before image equals the row after the update (nulls equal)."""
-    key, labels = table.key, table.labels
-    entries = decoded_entries(log, table)
-    linked = with_neighbors(entries, [key], ["change_time", "audit_id"], time_bucket("change_time"), ["op", *labels], prev_name=None, next_name="next")
-    updates = linked.where(F.col("op") == "U")
-    cur = current.select(*[F.col(c).alias(f"_cur_{c}") if c != key else F.col(c) for c in table.columns], F.lit(True).alias("_cur_present"))
-    joined = updates.join(cur, on=key, how="left")
-    # The row after the update: the next entry's image when it is an update or
-    # delete, the current row when nothing follows.
-    next_is_image = F.col("next").isNotNull() & F.col("next.op").isin("U", "D")
-    nothing_follows = F.col("next").isNull()
-    cur_exists = F.col("_cur_present")
-    same_as_next = F.lit(True)
-    same_as_current = F.lit(True)
-    for c in labels:
-        same_as_next = same_as_next & F.col(c).eqNullSafe(F.col(f"next.{c}"))
-        same_as_current = same_as_current & F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
-    noop = (next_is_image & same_as_next) | (nothing_follows & F.coalesce(cur_exists, F.lit(False)) & same_as_current)
-    return joined.where(noop).select("audit_id", F.lit(table.log_name).alias("table_name"), F.col(key).alias("pk"), "change_time")
+    same = F.struct(*table.labels).eqNullSafe(F.col("after"))
+    unchanged = next_states(log, current, table).where((F.col("op") == "U") & F.col("exists") & same)
+    return unchanged.select("audit_id", F.lit(table.log_name).alias("table_name"), F.col(table.key).alias("pk"), "change_time")
+
+
+def log_gaps(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
+    """Entries that what follows contradicts: a row is LOST, UNLOGGED or CHANGED without an entry.
+
+    Values compare as the log writes them, so empty text equals null and times count to the second.
+    """
+    written = {"text": lambda c: F.coalesce(c, F.lit("")), "ts": datetime_text}
+    same = F.lit(True)
+    for name, kind in table.fields:
+        as_written = written.get(kind, lambda c: c)
+        same = same & as_written(F.col(name)).eqNullSafe(as_written(F.col(f"after.{name}")))
+    problem = (
+        F.when((F.col("op") != "D") & ~F.col("exists"), "LOST")
+        .when((F.col("op") == "D") & F.col("exists"), "UNLOGGED")
+        .when((F.col("op") == "I") & ~same, "CHANGED")
+    )
+    states = next_states(log, current, table, dated=True).withColumn("problem", problem).where("problem is not null")
+    return states.select("audit_id", F.lit(table.log_name).alias("table_name"), F.col(table.key).alias("pk"), F.col("next.audit_id").alias("next_audit_id"), "problem")
+
+
+def audit_log_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Places where the log misses a change, so that a restore across them would give wrong rows."""
+    log = read_table(spark, base, "audit_log")
+    return reduce(DataFrame.unionByName, [log_gaps(log, read_table(spark, base, SHOP_TABLES[n].source), SHOP_TABLES[n]) for n in TABLE_ORDER])
+
+
+def customer_at_order(log: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order with its customer's name and status at the end of the second in which it was placed.
+
+    The first change from then on holds the customer as they were; without one they still are as in ``customers``.
+    """
+    values = ["full_name", "status_code"]
+    second = datetime_text(F.col("order_date")).cast("timestamp_ntz") + F.expr("interval 1 second")
+    changes = decoded_entries(log, CUSTOMERS).where("change_time is not null")
+    probes = orders.select("order_id", "customer_id", "order_date", second.alias("change_time"))
+    joined = next_event(probes, changes, "customer_id", "change_time", "audit_id", ["op", *values], "next")
+    current = customers.select("customer_id", F.struct(*values).alias("now"))
+    known = joined.join(current, "customer_id", "left")
+    then = F.when(F.col("order_date").isNull(), None).when(F.col("next").isNull(), F.col("now")).when(F.col("next.op") != "I", F.struct(*[F.col(f"next.{c}").alias(c) for c in values]))
+    return known.withColumn("then", then).select("order_id", "customer_id", "order_date", F.col("then").isNotNull().alias("found"), *[F.col(f"then.{c}").alias(c) for c in values])
+
+
+def order_customer_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with the customer as they stood when each order was placed."""
+    return customer_at_order(read_table(spark, base, "audit_log"), read_table(spark, base, "shop_customers"), read_table(spark, base, "shop_orders"))
 
 
 def noop_updates(spark: SparkSession, base: str) -> DataFrame:

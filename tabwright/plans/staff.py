@@ -8,7 +8,7 @@ operators; table changes are written as new versions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,9 @@ from tabwright.operators.integrity import foreign_key_violations, key_violations
 from tabwright.operators.keys import assign_missing_keys, assign_sequence, max_key
 from tabwright.operators.mutations import delete_where, in_subquery_flag, insert_rows, update_where
 from tabwright.operators.relational import InSubquery, select_query
-from tabwright.session import store_path
+from tabwright.session import fresh_run_path, store_path
 from tabwright.sources.schemas import EMPLOYEES
-from tabwright.sources.tables import TableStore, read_table
+from tabwright.sources.tables import TableStore, read_current, read_table
 
 # Example bonus percentage for the reward job.
 DEFAULT_BONUS_PCT = 10
@@ -103,6 +103,50 @@ def delete_low_salaries(spark: SparkSession, base: str, store: TableStore | None
     return deleted
 
 
+#: The employee whom the example requests insert.
+NEW_EMPLOYEE = {"emp_name": "Torvik Benla", "salary": 1300.0, "dept_id": 10}
+
+
+def insert_request(employees: DataFrame) -> tuple[DataFrame, int]:
+    row = employees.sparkSession.createDataFrame([(*NEW_EMPLOYEE.values(), 0)], [*NEW_EMPLOYEE, "_position"])
+    return employees.unionByName(insert_rows(employees, row, "emp_id", "_position", {})), 1
+
+
+def update_request(employees: DataFrame) -> tuple[DataFrame, int]:
+    """``UPDATE ... SET salary = salary * 1.05 WHERE dept_id = 10 AND emp_id IN (... salary < 1500)``."""
+    flagged = in_subquery_flag(employees, "emp_id", employees.where("salary < 1500"), "emp_id", "_in")
+    raised = F.round(F.col("salary") * F.lit("1.05").cast("decimal(3,2)"), 2)
+    rows, hits = update_where(flagged, {"salary": raised}, (F.col("dept_id") == 10) & F.col("_in"))
+    return rows.select(*EMPLOYEE_COLUMNS), hits.count()
+
+
+def delete_request(employees: DataFrame) -> tuple[DataFrame, int]:
+    remaining, deleted = delete_salaries(employees, 1000, 20)
+    return remaining, deleted.count()
+
+
+STAFF_REQUESTS = {"INSERT": insert_request, "UPDATE": update_request, "DELETE": delete_request}
+
+
+def run_staff_requests(spark: SparkSession, base: str, store: TableStore | None = None, requests: Mapping[str, Callable[[DataFrame], tuple[DataFrame, int]]] = STAFF_REQUESTS) -> DataFrame:
+    """Run requests in order, each on the employees table that the one before committed.
+
+    A request gets the table and returns the new one with the number of rows it touched.  If it fails, or
+    somebody else commits meanwhile, the version before it stays current and the requests after it do not run.
+    Returns one row per request with the size and salary total of the table it left.
+    """
+    store = store or TableStore(spark, fresh_run_path(spark, "staff"))
+    done = []
+    for step, (name, request) in enumerate(requests.items(), 1):
+        begun = store.last_commit()
+        rows, affected = request(read_current(spark, base, "employees", store))
+        path = store.write_version(rows, "employees")
+        size, total = spark.read.schema(EMPLOYEES).parquet(path).agg(F.count("*"), F.sum("salary").cast("decimal(28,2)")).first()
+        store.commit({"employees": path}, {"request": name, "rows_affected": affected}, begun)
+        done.append((step, name, affected, size, total))
+    return spark.createDataFrame(done, "step int, request string, rows_affected bigint, employees bigint, total_salary decimal(28,2)")
+
+
 def annual_rewards(spark: SparkSession, base: str, pct: float | None = DEFAULT_BONUS_PCT) -> DataFrame:
     """Yearly pay with a bonus percentage for every employee row; null for invalid input."""
     employees = read_table(spark, base, "employees")
