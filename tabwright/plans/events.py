@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.parsing import strict_bigint
 
+#: A JSON string without raw control characters.
+JSON_STRING = r'"(?:[^"\\\x00-\x1F]|\\.)*+"'
 
-def typed_props(events: DataFrame) -> DataFrame:
-    """``event_id``, ``status`` of the JSON text in ``props`` and its integer field ``k``.
 
-    The text is parsed as the only element of an array, so anything behind the
-    object makes it faulty.  An object that repeats a field is well-formed too; its first ``k`` counts.
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one well-formed JSON object, repeated fields at any depth allowed.
+
+    Wrapped once in an object and once in an array, the text must be the only element of both, so
+    nothing can stand behind it.  The functions used also accept single quotes and raw
+    control characters, which are ruled out by what is left without the strings.
     """
+    bare = F.regexp_replace(text, JSON_STRING, "0")
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^\s*\{") & in_object & in_array & ~bare.rlike("[\"']"), F.lit(False))
+
+
+def typed_props(events: DataFrame) -> DataFrame:
+    """``event_id``, ``status`` of the JSON text in ``props`` and its integer field ``k``; of a repeated ``k`` the last counts."""
     text = F.col("props")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
-    is_object = F.coalesce(single & F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
-    keys = F.json_object_keys(text)
-    repeats = F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
-    status = F.when(text.isNull() | text.rlike(r"^\s*\z"), "MISSING").when(is_object | repeats, "OK").otherwise("BAD")
-    is_integer = F.schema_of_variant(F.try_variant_get(parsed, "$[0].k", "variant")) == "BIGINT"
-    k = F.when(is_object & is_integer, F.try_variant_get(parsed, "$[0].k", "bigint")).when(~is_object & repeats, strict_bigint(F.get_json_object(text, "$.k")))
-    return events.select("event_id", status.alias("status"), k.alias("k"))
+    is_object = is_json_object(text)
+    k = F.from_json(text, "k variant")["k"]
+    status = F.when(text.isNull() | text.rlike(r"^\s*\z"), "MISSING").when(is_object, "OK").otherwise("BAD")
+    return events.select("event_id", status.alias("status"), F.when(is_object & (F.schema_of_variant(k) == "BIGINT"), F.try_variant_get(k, "$", "bigint")).alias("k"))
 
 
 def load_event_props(spark: SparkSession, base: str) -> DataFrame:

@@ -78,6 +78,8 @@ def valid_entries(log: DataFrame, tables: list[str] | None = None, need_time: bo
     """
     keep = columns or ["audit_id", "t_name", "pk", "operation_type", "changed_data", "change_time"]
     if is_clean_log(log):
+        if not need_key:
+            raise ValueError("the clean log lacks entries with a faulty key, which this job counts: give it the raw log")
         # Already validated and de-duplicated by the ingest; the table filter
         # prunes the table_name folders and no shuffle is needed.
         clean = log.where(F.col("table_name").isin(tables or TABLE_ORDER)).withColumnRenamed("table_name", "t_name")

@@ -92,6 +92,8 @@ def test_event_properties_by_status(spark):
     cases = {
         None: ("MISSING", None), " \n": ("MISSING", None), '{"k": 7}': ("OK", 7), ' { "z": [1], "k" : -3 } ': ("OK", -3), '{"k": 7.0}': ("OK", None), '{"k": "7"}': ("OK", None),
         '{"K": 7}': ("OK", None), '{"a": {"k": 7}}': ("OK", None), "{}": ("OK", None), '{"k": 9223372036854775808}': ("OK", None), '{"k": 1, "k": 1}': ("OK", 1),
+        '{"a": {"x": 1, "x": 2}, "k": 5}': ("OK", 5), '{"k": "7", "k": "7"}': ("OK", None), '{"k": 1, "a": "it\'s \\" } x"}': ("OK", 1),
+        '{"k": 1, "k": 1} x': ("BAD", None), "{'k': 7}": ("BAD", None), '{"k": 7}} {': ("BAD", None), '{"k": 7}] [': ("BAD", None), '{"k": 7}, "b": 1': ("BAD", None), '{"k": 7, "a": "\n"}': ("BAD", None), '{"k": 07}': ("BAD", None),
         "[7]": ("BAD", None), "7": ("BAD", None), '{"k": 7': ("BAD", None), '{"k": 7} x': ("BAD", None), '{"k": 7}, {"k": 8}': ("BAD", None), "{k: 7}": ("BAD", None),
     }
     out = typed_props(spark.createDataFrame(list(enumerate(cases)), "event_id bigint, props string")).orderBy("event_id")

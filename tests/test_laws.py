@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions.time import resolve_target
@@ -160,6 +161,9 @@ def test_jobs_on_the_clean_log_equal_jobs_on_the_raw_log(spark, sf001, scratch):
     clean, _ = audit.split_log(raw)
     audit.write_clean_log(clean, clean_path)
     stored = audit.read_clean_log(spark, clean_path)
+    # The change report also counts entries with a faulty key, which only the raw log has.
+    with pytest.raises(ValueError):
+        reports.change_counts(stored, "2025-01-01 00:00:00")
     assert rows(audit.key_history(stored)) == rows(audit.key_history(raw))
     assert rows(audit.activity_by_day(stored)) == rows(audit.activity_by_day(raw))
     assert rows(audit.decode_audit(stored, CUSTOMERS)) == rows(audit.decode_audit(raw, CUSTOMERS).where(F.col("change_time").isNotNull()))
