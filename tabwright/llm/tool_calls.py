@@ -6,6 +6,8 @@ naming it as a string ``"@<call id>"``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +29,30 @@ def dependency_order(calls: DataFrame, uses: DataFrame) -> DataFrame:
     call id, calls are in topological order.  ``place`` is a call's own position, or that of the
     latest call it waits for; ``step`` orders the calls moved to one place.
     Only calls that stand before something they use are moved, in as many
-    rounds as the longest chain of such calls.  Calls in a cycle or behind one have no order and
-    are marked ``in_cycle``.
+    rounds as the longest chain of such calls, and a round reads only conversations in which the one
+    before moved something.  Calls in a cycle or behind one have no order and are marked ``in_cycle``.
     """
-    placed = calls.select(*CALL, F.coalesce("position", F.lit(-1)).cast("bigint").alias("place"), F.lit(0).cast("bigint").alias("step"), F.lit(False).alias("in_cycle"))
+    placed = calls.select(
+        *CALL, F.coalesce("position", F.lit(-1)).cast("bigint").alias("place"), F.lit(0).cast("bigint").alias("step"), F.lit(False).alias("in_cycle"), F.lit(False).alias("was_moved")
+    )
+    settled = []
     while True:
         # Whoever uses a call without order has none either, hence the flag comes first.
         used = placed.select("conv_id", F.col("call_id").alias("used"), F.struct("in_cycle", "place", (F.col("step") + 1).alias("step")).alias("after"))
         least = uses.join(used, ["conv_id", "used"]).groupBy(*CALL).agg(F.max("after").alias("after"))
         later = (F.col("after.place") > F.col("place")) | ((F.col("after.place") == F.col("place")) & (F.col("after.step") > F.col("step")))
-        moved = least.join(placed.where("not in_cycle"), CALL).where(F.col("after.in_cycle") | later).select(*CALL, "after")
-        moved = materialize(moved, "tool-order")
+        moved = materialize(least.join(placed.where("not in_cycle"), CALL).where(F.col("after.in_cycle") | later).select(*CALL, "after"), "tool-order")
         if moved.isEmpty():
-            return placed
-        next_place = placed.join(moved, CALL, "left").select(
-            *CALL, F.coalesce("after.place", "place").alias("place"), F.coalesce("after.step", "step").alias("step"), (F.col("in_cycle") | F.coalesce("after.in_cycle", F.lit(False))).alias("in_cycle")
+            return reduce(DataFrame.unionByName, [*settled, placed]).drop("was_moved")
+        moving = moved.select("conv_id").distinct()
+        settled.append(placed.join(moving, "conv_id", "left_anti"))
+        next_place = placed.join(moving, "conv_id", "left_semi").join(moved, CALL, "left").select(
+            *CALL, F.coalesce("after.place", "place").alias("place"), F.coalesce("after.step", "step").alias("step"),
+            (F.col("in_cycle") | F.coalesce("after.in_cycle", F.lit(False))).alias("in_cycle"), (F.col("was_moved") | F.col("after").isNotNull()).alias("was_moved"),
         )
-        # More steps than calls at one place mean that a call waits for itself.
-        crowd = next_place.groupBy("conv_id", "place").agg(F.count("*").alias("n"))
-        placed = materialize(next_place.join(crowd, ["conv_id", "place"]).withColumn("in_cycle", F.col("in_cycle") | (F.col("step") >= F.col("n"))).drop("n"), "tool-order")
+        # Every step leads to another moved call.  More steps than moved calls lead back to one, so it waits for itself.
+        crowd = next_place.groupBy("conv_id").agg(F.count_if("was_moved").alias("n"))
+        placed = materialize(next_place.join(crowd, "conv_id").withColumn("in_cycle", F.col("in_cycle") | (F.col("step") > F.col("n"))).drop("n"), "tool-order")
 
 
 def parameters(tools: DataFrame) -> DataFrame:

@@ -137,3 +137,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows["a"].json == '{"arguments":{"n":2.5,"text":"x"},"id":"a","name":"find","result":"done"}'
     assert json.loads(rows["c"].json)["arguments"]["z"] == {"b": 2, "k": 1} and '"z":{"b":2,"k":1}' in rows["c"].json
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
+
+
+def test_order_of_random_call_graphs(spark):
+    """Calls made up for the test: each follows all it uses, unless it leads into a cycle."""
+    rng = random.Random(12)
+    calls, uses = [], []
+    for conv in range(60):
+        n = rng.randint(2, 9)
+        calls += [(conv, str(i), i) for i in range(n)]
+        uses += [(conv, str(i), str(j)) for i in range(n) for j in range(n) if rng.random() < 0.7 / n and (conv % 2 == 0 or (i * 5) % 11 > (j * 5) % 11)]
+    uses += [(99, str(i), str(i + 1)) for i in range(5)]
+    calls += [(99, str(i), i) for i in range(6)]
+    order = tool_calls.dependency_order(spark.createDataFrame(calls, "conv_id bigint, call_id string, position bigint"), spark.createDataFrame(uses, "conv_id bigint, call_id string, used string"))
+    got = {(r.conv_id, r.call_id): (r.place, r.step, r.in_cycle) for r in order.collect()}
+    assert len(got) == len(calls) == order.count()
+    free = set(got)  # peel off what waits only for calls already peeled off
+    while ready := {c for c in free if not any((u[0], u[1]) == c and (u[0], u[2]) in free for u in uses)}:
+        free -= ready
+    assert {c for c, v in got.items() if v[2]} == free and free
+    assert all(got[conv, used][:2] < got[conv, call][:2] for conv, call, used in uses if (conv, call) not in free)
