@@ -9,7 +9,8 @@ Elements that never belong to the article (menus, footers, forms, adverts,
 notices, comments, ...) are recognised by tag, role, class and id and left out
 of the counts and of the text.  Such marks also stand on wrappers of the whole page
 (a form, a class like "with-sidebar"), so an element that holds most of the page's
-text stays, and its density decides.
+text stays, and its density decides.  Headings, words in a line and code never go for their
+name, and inside an article a name that may be a topic ("related-work") counts only for lists of links.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -34,6 +37,8 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.S,
 )
+#: The same for the rest of a page in which a quote is never closed: a tag ends at the next ">".
+UNQUOTED = re.compile(TOKEN.pattern.replace(r"(?:[^'\">]|\"[^\"]*\"|'[^']*')*", "[^>]*"), re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -58,22 +63,39 @@ LEFT_OUT_NAMES = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion recommended related "
     "replies respond share sharing sidebar skyscraper social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words that only say where or how something is shown.  With others beside it, as in "advertising-history", a mark may name a topic.
+LAYOUT_NAMES = frozenset(
+    "area article bar block bottom box btn button buttons center col column container content entry form global group header icon icons inner item items js layout left link links list main "
+    "module outer page panel post posts region right row section signup site slot story text title top unit wp wrap wrapper".split()
+)
+#: Elements inside a line of text or holding code; their names say nothing about the article.
+NEVER_BY_NAME = frozenset("h1 h2 h3 h4 h5 h6 a abbr b bdi bdo cite code data del dfn em i ins kbd mark pre q s samp small span strong sub sup time tt u var".split())
 #: Elements that are left out unless they hold most of the text; the others of LEFT_OUT never hold the article.
 WRAPPERS = frozenset("aside form header".split())
 #: Names that say what an element holds when they begin its class or id. It then stays only if hardly any text is elsewhere.
 TELLING_NAMES = frozenset("comment comments consent cookie cookies discussion disqus gdpr replies respond".split())
 MOST, NEARLY_ALL = 0.5, 0.9
+#: In place of a share: the element is left out only if most of its text is links.
+IF_LINKS = -1.0
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 CORE = frozenset(["article", "main"])
+SURROUNDINGS = CORE | {"form", "pre"}
 
 
 class Node:
     """An element with the counts of its subtree."""
 
-    __slots__ = ("tag", "parent", "children", "out", "share", "first", "last", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "depth", "barrier", "inside", "children", "out", "share", "first", "last", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
+        self.depth = parent.depth + 1 if parent else 0
+        #: Depth of the nearest element that a search for open elements does not leave.
+        self.barrier = self.depth if parent is None or tag in BARRIERS else parent.barrier
+        #: Which of the elements that matter to what is in them stand around or at this one.
+        self.inside: frozenset[str] = parent.inside if parent else frozenset()
+        if tag in SURROUNDINGS:
+            self.inside = self.inside | {tag}
         self.children: list[Node] = []
         self.out = False
         #: The share of the page's text above which the element stays although it is marked.
@@ -87,17 +109,24 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)} if text.strip(" /") else {}
 
 
-def _left_out(tag: str, attributes: dict[str, str], inside_core: bool, inside_form: bool) -> float | None:
+def _left_out(tag: str, attributes: dict[str, str], inside: frozenset[str]) -> float | None:
     """None for an element that counts, else the share of the page's text above which it stays nevertheless."""
-    if tag in LEFT_OUT - WRAPPERS or (inside_form and tag in ("label", "legend")):
+    inside_core = not CORE.isdisjoint(inside)
+    if tag in LEFT_OUT - WRAPPERS or ("form" in inside and tag in ("label", "legend")):
         return 1.0
     if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return None if tag in ("html", "body", "main") else 1.0
     marked = tag in LEFT_OUT or (tag == "header" and not inside_core)
     if not attributes or tag in ("html", "body", "main"):
         return MOST if marked else None
+    if tag in NEVER_BY_NAME or "pre" in inside:
+        return None
     given = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     names = {p.lower() for p in NAME_PART.findall(given)}
+    if inside_core and not marked and names & LEFT_OUT_NAMES and attributes.get("role", "").lower() not in LEFT_OUT_ROLES:
+        plain = any({p.lower() for p in NAME_PART.findall(name)} <= LEFT_OUT_NAMES | LAYOUT_NAMES for name in given.split() if LEFT_OUT_NAMES & {p.lower() for p in NAME_PART.findall(name)})
+        if not plain:
+            return IF_LINKS
     if names & TELLING_NAMES and any(m[0].lower() in TELLING_NAMES for m in map(NAME_PART.match, given.split()) if m):
         return NEARLY_ALL
     marked = marked or attributes.get("role", "").lower() in LEFT_OUT_ROLES or bool(names & LEFT_OUT_NAMES) or ("header" in names and not inside_core)
@@ -111,60 +140,64 @@ def parse(page: str) -> tuple[Node, list[str]]:
     attributes, pages cut off anywhere.
     """
     root = Node("body", None, 0)
-    stack, pieces, at = [root], [], 0
-    while match := TOKEN.match(page, at):
+    stack, pieces, at, token = [root], [], 0, TOKEN
+    # Depths of the open elements of each kind, so that no search walks through the stack.
+    opened: dict[str, list[int]] = defaultdict(list)
+    while match := token.match(page, at):
         at = match.end()
         if text := match["text"]:
-            pieces.append(text)
+            pieces.append(html.unescape(text))
             continue
+        if match["tag2"]:
+            token = UNQUOTED
         tag = (match["tag"] or match["tag2"] or "").lower()
         if not tag:
             continue
         if tag in BLOCKS:
             pieces.append("\n")
         if match["end"] or match["end2"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    _close(stack, depth, len(pieces))
-                    break
+            if opened[tag]:
+                _close(stack, opened, opened[tag][-1], len(pieces))
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         if tag in ENDS_PARAGRAPH:
-            _close_open(stack, {"p"}, len(pieces))
+            _close_open(stack, opened, {"p"}, len(pieces))
         if tag in ENDS:
-            _close_open(stack, ENDS[tag], len(pieces))
+            _close_open(stack, opened, ENDS[tag], len(pieces))
         if tag in ("html", "body"):
             continue
         if stack[-1].tag == "head" and tag not in VOID:
-            _close(stack, len(stack) - 1, len(pieces))
+            _close(stack, opened, len(stack) - 1, len(pieces))
         parent = stack[-1]
         node = Node(tag, parent, len(pieces))
-        share = _left_out(tag, _attributes(match["attrs"] or match["attrs2"] or ""), any(n.tag in CORE for n in stack), any(n.tag == "form" for n in stack))
+        share = _left_out(tag, _attributes(match["attrs"] or match["attrs2"] or ""), parent.inside)
         if share is not None:
             node.out, node.share = True, share
         parent.children.append(node)
         if tag not in VOID:
+            opened[tag].append(len(stack))
             stack.append(node)
-    _close(stack, 0, len(pieces))
+    _close(stack, opened, 0, len(pieces))
     return root, pieces
 
 
-def _close(stack: list[Node], depth: int, place: int) -> None:
-    for node in stack[depth:]:
+def _close(stack: list[Node], opened: dict[str, list[int]], depth: int, place: int) -> None:
+    while len(stack) > max(1, depth):
+        node = stack.pop()
+        opened[node.tag].pop()
         node.last = place
-    del stack[max(1, depth) :]
+    if depth == 0:
+        stack[0].last = place
 
 
-def _close_open(stack: list[Node], tags: set[str], place: int) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag in tags:
-            _close(stack, depth, place)
-            return
-        if stack[depth].tag in BARRIERS:
-            return
+def _close_open(stack: list[Node], opened: dict[str, list[int]], tags: set[str], place: int) -> None:
+    """Close the innermost open element of the given kinds unless a barrier stands in it."""
+    depth = max((opened[t][-1] for t in tags if opened[t]), default=0)
+    if depth and stack[-1].barrier <= depth:
+        _close(stack, opened, depth, place)
 
 
 def _in_order(root: Node) -> list[Node]:
@@ -179,19 +212,23 @@ def _in_order(root: Node) -> list[Node]:
 
 def _keep_wrapped_articles(root: Node) -> None:
     """An element around the article stays, whatever its class says."""
-    waiting = [(root, [])]
+    waiting, seen = [root], set()
     while waiting:
-        node, above = waiting.pop()
+        node = waiting.pop()
         if node.tag in CORE and not node.out:
-            for n in above:
-                if n.tag in ("div", "section", "td", "table", "tr", "tbody", "span", "center"):
-                    n.out = False
-        waiting.extend((c, [*above, node]) for c in node.children)
+            above = node.parent
+            while above and above not in seen:
+                seen.add(above)
+                if above.tag in ("div", "section", "td", "table", "tr", "tbody", "span", "center"):
+                    above.out = False
+                above = above.parent
+        waiting.extend(node.children)
 
 
 def _keep_wrapped_text(root: Node, pieces: list[str]) -> None:
     """A marked element that holds most of the page's text outside links stays, unless an article stands elsewhere."""
     sizes, cores, marked, waiting = [len(p.strip()) for p in pieces], [], [], [(root, False)]
+    with_links = [0, *accumulate(sizes)]
     while waiting:
         node, inside = waiting.pop()
         if node.tag == "a" or (node.out and node.share == 1.0):
@@ -204,10 +241,14 @@ def _keep_wrapped_text(root: Node, pieces: list[str]) -> None:
         waiting.extend((c, inside or node.out or node.tag in CORE) for c in node.children)
     total = [0, *accumulate(sizes)]
     text = lambda n: total[n.last] - total[n.first]
+    # No article stands in another one here, so their places rise together.
+    cores = sorted((c for c in cores if text(c)), key=lambda n: n.first)
+    begins, ends = [c.first for c in cores], [c.last for c in cores]
     for node in marked:
-        if text(node) > node.share * total[-1]:
-            apart = [c for c in cores if c.last <= node.first or node.last <= c.first]
-            node.out = any(map(text, apart))
+        if node.share == IF_LINKS:
+            node.out = 2 * text(node) < with_links[node.last] - with_links[node.first]
+        elif text(node) > node.share * total[-1]:
+            node.out = bisect_right(ends, node.first) > 0 or bisect_left(begins, node.last) < len(cores)
 
 
 def main_text(page: str | None) -> str:
@@ -235,7 +276,7 @@ def main_text(page: str | None) -> str:
     if not cores and (best is root or not root.children):
         chosen = [root]
     kept = "".join(["".join([*_texts(n, pieces), "\n"]) for n in sorted(chosen, key=lambda n: n.first)])
-    return " ".join(html.unescape(kept).split())
+    return " ".join(kept.split())
 
 
 def _texts(node: Node, pieces: list[str]) -> Iterator[str]:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -101,6 +102,32 @@ def test_headings_and_further_articles_beside_the_nearest_one():
     assert html_text.main_text(f"<main><h1>Title</h1>{long}</main>") == " ".join(["Title", *[parts[2]] * 3, parts[0]])
 
 
+def test_names_do_not_cut_headings_chapters_or_code():
+    """An article made up for the test, whose topics sound like parts of a page."""
+    words = "A paragraph that belongs to the article and is long enough to be read by everyone who cares."
+    chapters = [("related-work", "Related work"), ("social-impact", "Social impact"), ("advertising-history", "History of advertising")]
+    body = "".join(f'<section id="{i}"><h2 id="{i}">{t}</h2><p>{words}</p></section>' for i, t in chapters)
+    code = '<pre><span class="hljs-comment"># a comment</span> x = 1</pre><p>See <span class="ad">this</span>.</p>'
+    around = '<div class="related-posts"><p>Read another one.</p></div><div class="share-this-now"><a href=1>Here</a> <a href=2>There</a></div><div class="ad-slot">Buy it!</div>'
+    expected = " ".join([*(f"{t} {words}" for _, t in chapters), "# a comment x = 1 See this."])
+    assert html_text.main_text(f"<article>{body}{code}{around}</article>") == expected
+
+
+def test_references_are_decoded_before_markup_goes():
+    assert html_text.main_text("<p>a&am<b>p;</b>b &lt;i&gt; &amp;amp;</p>") == "a&amp;b <i> &amp;"
+
+
+def test_broken_pages_take_time_in_proportion():
+    """Tags and quotes that never end, made up for the test: four times the page may not take sixteen times as long."""
+    for part in ("<b>", "<div>", "<p><div class=x>", "<a href='>", "<table><td>", "<ul><li>", "<article>", "</p>", "<form><div class=widget>"):
+        taken = []
+        for size in (100_000, 400_000):
+            begun = time.process_time()
+            assert html_text.main_text(part * (size // len(part)) + "end") == "end"
+            taken.append(time.process_time() - begun)
+        assert taken[1] < 10 * taken[0] + 0.5, part
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id bigint, url string, html string, text string")
     out = html_text.extract_main_text(pages)
