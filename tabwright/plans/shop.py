@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.money import is_even_number, parity_verdict
@@ -27,7 +27,7 @@ from tabwright.operators.mutations import change_rows, delete_by_key, delete_whe
 from tabwright.operators.ranges import next_event, split_ranges, with_nearest, with_running_count
 from tabwright.operators.relational import lookup_by_key
 from tabwright.plans.audit import purge_after
-from tabwright.plans.shop_tables import CUSTOMERS, OPERATIONS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, encode_image, normalised_table, valid_entries
+from tabwright.plans.shop_tables import CUSTOMERS, OPERATIONS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, encode_image, normalised_table, written_text, valid_entries
 from tabwright.session import fresh_run_path, store_path
 from tabwright.sources.export import insert_statements
 from tabwright.sources.schemas import SCHEMAS
@@ -318,11 +318,7 @@ def log_gaps(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
 
     Values compare as the log writes them, so empty text equals null and times count to the second.
     """
-    written = {"text": lambda c: F.coalesce(c, F.lit("")), "ts": datetime_text}
-    same = F.lit(True)
-    for name, kind in table.fields:
-        as_written = written.get(kind, lambda c: c)
-        same = same & as_written(F.col(name)).eqNullSafe(as_written(F.col(f"after.{name}")))
+    same = reduce(Column.__and__, [written_text(F.col(n), kind).eqNullSafe(written_text(F.col(f"after.{n}"), kind)) for n, kind in table.fields])
     problem = (
         F.when((F.col("op") != "D") & ~F.col("exists"), "LOST")
         .when((F.col("op") == "D") & F.col("exists"), "UNLOGGED")
@@ -338,6 +334,52 @@ def audit_log_gaps(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [log_gaps(log, read_table(spark, base, SHOP_TABLES[n].source), SHOP_TABLES[n]) for n in TABLE_ORDER])
 
 
+def field_changes(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
+    """One row per update and column that it changed, with the old and new value as the log writes them."""
+    values = [F.struct(F.lit(n).alias("column_name"), written_text(F.col(n), kind).alias("old_value"), written_text(F.col(f"after.{n}"), kind).alias("new_value")) for n, kind in table.fields]
+    updates = next_states(log, current, table).where((F.col("op") == "U") & F.col("exists"))
+    changed = F.filter(F.array(*values), lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    each = updates.select("audit_id", F.col(table.key).alias("pk"), "change_time", F.explode(changed).alias("v"))
+    return each.select("audit_id", "v.column_name", F.lit(table.log_name).alias("table_name"), "pk", "change_time", "v.old_value", "v.new_value")
+
+
+def field_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Audit trail of the shop tables: every logged change of a single field."""
+    log = read_table(spark, base, "audit_log")
+    return reduce(DataFrame.unionByName, [field_changes(log, read_table(spark, base, SHOP_TABLES[n].source), SHOP_TABLES[n]) for n in TABLE_ORDER])
+
+
+def daily_growth(log: DataFrame, current: DataFrame, table: ShopTable, amount: str | None = None) -> DataFrame:
+    """By how many rows, and how much of ``amount``, each day's entries changed ``table``.
+
+    An entry takes the table from the row before it to the row after it, so the changes add up to the
+    present state and no day's table has to be restored.
+    """
+    states = next_states(log, current, table, dated=True)
+    was_there = F.col("op") != "I"
+    value = lambda there, c: F.when(there, F.coalesce(F.col(c), F.lit(0))).otherwise(0) if amount else F.lit(0)
+    return states.groupBy(F.to_date("change_time").alias("day")).agg(
+        F.sum(F.col("exists").cast("bigint") - was_there.cast("bigint")).alias("rows"),
+        F.sum((value(F.col("exists"), f"after.{amount}") - value(was_there, amount)).cast("decimal(28,2)")).alias("amount"),
+    ).withColumn("table_name", F.lit(table.log_name))
+
+
+def shop_state_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the shop tables and value of all orders at the end of each day with changes."""
+    log = read_table(spark, base, "audit_log")
+    tables = {n: read_table(spark, base, SHOP_TABLES[n].source) for n in TABLE_ORDER}
+    growth = reduce(DataFrame.unionByName, [daily_growth(log, df, SHOP_TABLES[n], "amount" if n == "ORDERS" else None) for n, df in tables.items()])
+    per_day = growth.groupBy("day").agg(*[F.sum(F.when(F.col("table_name") == n, F.col("rows")).otherwise(0)).alias(n) for n in TABLE_ORDER], F.sum("amount").alias("amount"))
+    sizes = {n: df.count() for n, df in tables.items()}
+    total = tables["ORDERS"].agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")).first()[0]
+    # What later days added is taken off the present state.  There is one row per calendar day.
+    later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    at_end = lambda now, c: F.lit(now) - F.coalesce(F.sum(c).over(later), F.lit(0))
+    return per_day.select(
+        "day", *[at_end(sizes[n], n).cast("bigint").alias(out) for n, out in zip(TABLE_ORDER, ("customers", "orders", "items"))], at_end(total, "amount").cast("decimal(28,2)").alias("total_amount")
+    )
+
+
 def customer_at_order(log: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every order with its customer's name and status at the end of the second in which it was placed.
 

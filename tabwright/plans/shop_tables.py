@@ -161,22 +161,16 @@ def decoded_entries(log: DataFrame, table: ShopTable, prevalidated: DataFrame |
     return kept.select("_e.*")
 
 
+def written_text(c: Column, kind: str) -> Column:
+    """A value the way the row triggers write it; null where they write nothing."""
+    text = {"ts": datetime_text, "money": number_text, "int": lambda v: v.cast("string"), "text": lambda v: v}[kind](c)
+    return F.nullif(text, F.lit(""))
+
+
 def encode_image(df: DataFrame, table: ShopTable, payload: str = "changed_data") -> DataFrame:
     """Add the text image of ``table``'s columns, the way the row triggers write it.
 
     Dates print as ``YYYY-MM-DD HH:MM:SS``, numbers without trailing zeros or
     a leading zero, a null as nothing; text is copied without escaping.
     """
-    fields = []
-    for name, kind in table.fields:
-        c = F.col(name)
-        if kind == "ts":
-            text = datetime_text(c)
-        elif kind == "money":
-            text = number_text(c)
-        elif kind == "int":
-            text = c.cast("string")
-        else:
-            text = c
-        fields.append((name, text))
-    return df.withColumn(payload, encode_payload(fields))
+    return df.withColumn(payload, encode_payload([(name, written_text(F.col(name), kind)) for name, kind in table.fields]))

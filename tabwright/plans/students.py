@@ -17,8 +17,10 @@ from tabwright.functions.text import encode_payload, integer_text
 from tabwright.functions.time import resolve_target, ts_lit
 from tabwright.operators.history import capture_changes, group_deltas, restore_as_of
 from tabwright.operators.integrity import unique_violations
-from tabwright.session import store_path
-from tabwright.sources.tables import TableStore, read_table
+from tabwright.operators.keys import assign_sequence, max_key
+from tabwright.session import fresh_run_path, store_path
+from tabwright.sources.schemas import SCHEMAS
+from tabwright.sources.tables import TableStore, current_paths, read_current, read_table
 
 # Example parameters for the job entry points.
 DEFAULT_AS_OF = "2025-04-01 00:00:00"
@@ -172,12 +174,82 @@ def student_cascade_delete(
     survivors_g, survivors_s, log_rows = cascade_delete_groups(groups, students, selected, ts_lit(now), F.lit(user))
     store = store or TableStore(spark, store_path(spark, "school"))
     paths = {"study_groups": store.write_version(survivors_g, "study_groups"), "students": store.write_version(survivors_s, "students")}
-    earlier = store.read("student_delete_log", log_rows.schema)
-    paths["student_delete_log"] = store.write_version(log_rows if earlier is None else earlier.unionByName(log_rows), "student_delete_log")
+    paths["student_delete_log"] = [*store.current_paths("student_delete_log"), store.write_version(log_rows, "student_delete_log")]
     store.commit(paths, {"students_deleted": log_rows.count()})
     return log_rows.select("action_type", "old_id", "old_name", "old_group_id")
 
 
+def commit_student_changes(spark: SparkSession, base: str, store: TableStore, touched: DataFrame, replaced: DataFrame, now: str | dt.datetime, user: str, based_on: int, others: dict[str, str] | None = None) -> None:
+    """Replace the students whose ids are in ``touched`` by ``replaced`` and log what that changes, in one commit.
+
+    Students missing from ``replaced`` are deleted.  The student log gains one typed entry per changed student;
+    ``others`` are further table versions that become current with them.
+    """
+    students, log = read_current(spark, base, "students", store), read_current(spark, base, "student_log", store)
+    before = students.join(touched.select("id").distinct(), "id", "left_semi")
+    changes = capture_changes(before, replaced, "id", ["name", "group_id"])
+    action = F.when(F.col("op") == "I", "INSERT").when(F.col("op") == "U", "UPDATE").otherwise("DELETE")
+    entries = changes.select(
+        action.alias("action_type"), F.when(F.col("op") != "I", F.col("id")).alias("old_id"), F.when(F.col("op") != "D", F.col("id")).alias("new_id"),
+        "old_name", "new_name", "old_group_id", "new_group_id", ts_lit(now).alias("action_time"), F.lit(user).alias("user_name"), "id",
+    )
+    numbered = assign_sequence(entries, ["id"], max_key(log, "log_id"), "log_id").select(*SCHEMAS["student_log"].fieldNames())
+    rows = students.join(touched.select("id").distinct(), "id", "left_anti").select(*STUDENT_COLUMNS).unionByName(replaced.select(*STUDENT_COLUMNS))
+    versions = {"students": store.write_version(rows, "students"), "student_log": [*current_paths(base, "student_log", store), store.write_version(numbered, "student_log")]}
+    store.commit(versions | (others or {}), based_on=based_on)
+
+
+def undo_of_user(students: DataFrame, log: DataFrame, user: str, since: str | dt.datetime) -> DataFrame:
+    """What becomes of each student that ``user`` changed since a time, if those changes are undone.
+
+    From the user's first entry on everything is undone, unless somebody else changed the student later.
+    """
+    theirs = F.coalesce(F.upper(F.trim("user_name")) == user.strip().upper(), F.lit(False))
+    entries = student_entries(log.where("action_time is not null")).join(log.select("log_id", theirs.alias("theirs")), "log_id")
+    at = F.struct("action_time", "log_id")
+    per_student = entries.groupBy("id").agg(
+        F.min(F.when(F.col("theirs") & (F.col("action_time") >= ts_lit(since)), F.struct("action_time", "log_id", "op", "name", "group_id"))).alias("first"),
+        F.max(F.when(~F.col("theirs"), at)).alias("other"),
+    ).where("first is not null")
+    follows = F.coalesce(F.col("other") > F.struct("first.action_time", "first.log_id"), F.lit(False))
+    outcome = F.when(follows, "CONFLICT").when(F.col("first.op") == "I", "REMOVED").otherwise("RESTORED")
+    joined = per_student.withColumn("outcome", outcome).join(students.select("id", F.col("name").alias("_name"), F.col("group_id").alias("_group")), "id", "left")
+    value = lambda now, before: F.when(F.col("outcome") == "CONFLICT", F.col(now)).when(F.col("outcome") == "RESTORED", F.col(before))
+    return joined.select("id", "outcome", value("_name", "first.name").alias("name"), value("_group", "first.group_id").alias("group_id"))
+
+
+def undo_user_changes(spark: SparkSession, base: str, user: str = "batch_sync", since: str | dt.datetime = "2025-06-01 00:00:00", now: str | dt.datetime = DEFAULT_NOW, store: TableStore | None = None) -> DataFrame:
+    """Undo what one database user did to the students since a time, keeping what others changed afterwards."""
+    store = store or TableStore(spark, fresh_run_path(spark, "school"))
+    begun = store.last_commit()
+    # The result is read again after the commit has changed the tables that it comes from.
+    outcome = undo_of_user(read_current(spark, base, "students", store), read_current(spark, base, "student_log", store), user, since)
+    stored = spark.read.schema(outcome.schema).parquet(store.write_version(outcome, "undone"))
+    undone = stored.where("outcome != 'CONFLICT'")
+    commit_student_changes(spark, base, store, undone, undone.where("outcome = 'RESTORED'"), now, DEFAULT_USER, begun)
+    return stored
+
+
+def merge_duplicate_groups(spark: SparkSession, base: str, now: str | dt.datetime = DEFAULT_NOW, store: TableStore | None = None) -> DataFrame:
+    """Merge groups that share a name into the one with the smallest id and move their students there.
+
+    Returns the removed groups with the group that each went into and the number of students moved.
+    """
+    store = store or TableStore(spark, fresh_run_path(spark, "school"))
+    begun = store.last_commit()
+    groups, students = read_current(spark, base, "study_groups", store), read_current(spark, base, "students", store)
+    kept = groups.where("name is not null").groupBy("name").agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    sizes = students.groupBy(F.col("group_id").alias("id")).agg(F.count("*").alias("students"))
+    removed = groups.join(kept, "name").where("id != kept_id").join(sizes, "id", "left").select("id", "name", "kept_id", F.coalesce("students", F.lit(0)).cast("bigint").alias("students"))
+    stored = spark.read.schema(removed.schema).parquet(store.write_version(removed, "merged_groups"))
+
+    gained = stored.groupBy(F.col("kept_id").alias("id")).agg(F.sum("students").alias("gained"))
+    left = groups.join(stored.select("id"), "id", "left_anti").join(gained, "id", "left").select("id", "name", (F.col("c_val") + F.coalesce("gained", F.lit(0))).cast("bigint").alias("c_val"))
+    moved = students.join(stored.select(F.col("id").alias("group_id"), "kept_id"), "group_id").select("id", "name", F.col("kept_id").alias("group_id"))
+    commit_student_changes(spark, base, store, moved, moved, now, DEFAULT_USER, begun, {"study_groups": store.write_version(left, "study_groups")})
+    return stored
+
+
 def group_name_violations(spark: SparkSession, base: str) -> DataFrame:
     """Group names held by more than one group (exact comparison), with the groups' ids."""
     found = unique_violations(read_table(spark, base, "study_groups"), ["name"], "id")

@@ -11,13 +11,12 @@ stored whatever their time.  Invalid rows go to the quarantine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.plans.audit import CLEAN_COLUMNS, split_log
 from tabwright.session import fresh_run_path
 from tabwright.sources.schemas import CLEAN_AUDIT_LOG, QUARANTINE
-from tabwright.streaming.common import BATCH_COL, file_stream, read_if_exists, run_to_end, with_batch, write_batch
+from tabwright.streaming.common import file_stream, not_stored_before, read_if_exists, run_to_end, with_batch, write_batch
 
 CLEAN_STORE = with_batch(CLEAN_AUDIT_LOG)
 QUARANTINE_STORE = with_batch(QUARANTINE)
@@ -27,10 +26,7 @@ def ingest_batch(spark: SparkSession, clean_path: str, quarantine_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()  # read the batch's files once for both outputs
         clean, quarantine = split_log(rows)
-        stored = read_if_exists(spark, clean_path, CLEAN_STORE)
-        if stored is not None:
-            earlier = stored.where(F.col(BATCH_COL) < batch_id).select("table_name", "change_date", "audit_id")
-            clean = clean.join(earlier, on=["table_name", "change_date", "audit_id"], how="left_anti")
+        clean = not_stored_before(clean, read_if_exists(spark, clean_path, CLEAN_STORE), batch_id, ["table_name", "change_date", "audit_id"])
         # Contiguous table/day slices per task, as in the batch ingest.
         laid_out = clean.select(*CLEAN_AUDIT_LOG.fieldNames()).repartitionByRange("table_name", "change_date", "audit_id")
         write_batch(laid_out, clean_path, batch_id, ["table_name", "change_date"])

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tabwright.plans.reports import count_changes, shop_table_list, with_all_tables
 from tabwright.plans.shop_tables import valid_entries
 from tabwright.session import fresh_run_path
-from tabwright.streaming.common import BATCH_COL, file_stream, read_if_exists, run_to_end, write_batch
+from tabwright.streaming.common import BATCH_COL, file_stream, not_stored_before, read_if_exists, run_to_end, write_batch
 
 SEEN_SCHEMA = T.StructType([T.StructField("audit_id", T.LongType()), T.StructField("change_date", T.DateType()), T.StructField(BATCH_COL, T.LongType())])
 REPORT_SCHEMA = T.StructType(
@@ -34,10 +34,7 @@ REPORT_SCHEMA = T.StructType(
 def report_batch(spark: SparkSession, archive: str, seen_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         entries = valid_entries(batch, need_key=False, columns=["audit_id", "t_name", "operation_type", "change_time"]).where(F.col("change_time").isNotNull()).withColumn("change_date", F.to_date("change_time"))
-        seen = read_if_exists(spark, seen_path, SEEN_SCHEMA)
-        if seen is not None:
-            earlier = seen.where(F.col(BATCH_COL) < batch_id).select("change_date", "audit_id")
-            entries = entries.join(earlier, on=["change_date", "audit_id"], how="left_anti")
+        entries = not_stored_before(entries, read_if_exists(spark, seen_path, SEEN_SCHEMA), batch_id, ["change_date", "audit_id"])
         entries = entries.persist()
         write_batch(with_all_tables(spark, count_changes(entries)), archive, batch_id)
         seen_ids = entries.select("audit_id", "change_date").repartitionByRange("change_date", "audit_id")

@@ -11,6 +11,7 @@ partition column, so earlier batches can be selected by folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,6 +60,19 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
+def not_stored_before(rows: DataFrame, stored: DataFrame | None, batch_id: int, keys: list[str], day: str = "change_date") -> DataFrame:
+    """``rows`` of a batch without those whose ``keys`` an earlier batch stored.
+
+    Copies share their day, so only the day folders that the batch touches are read, however long the
+    history is.  The days, one value per calendar day, are listed first and become a partition filter.
+    """
+    if stored is None:
+        return rows
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    earlier = stored.where((F.col(BATCH_COL) < batch_id) & F.col(day).isin(days)).select(*keys)
+    return rows.join(earlier, on=keys, how="left_anti")
+
+
 def with_batch(schema: T.StructType, extra: list[T.StructField] | None = None) -> T.StructType:
     return T.StructType([*schema.fields, *(extra or []), T.StructField(BATCH_COL, T.LongType())])
 

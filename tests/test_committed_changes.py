@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.keys import replace_by_key
 from tabwright.plans import shop, staff
+from tabwright.plans import students as school
 from tabwright.plans.shop_tables import SHOP_TABLES
 from tabwright.sources.tables import CommitConflict, TableStore, read_current, read_table
 from tabwright.streaming import students
@@ -134,3 +135,30 @@ def read_schema():
 
 def test_replica_of_an_empty_log(spark, scratch):
     assert students.read_replica(spark, TableStore(spark, str(scratch / "none"))).count() == 0
+
+
+def test_merged_groups_leave_unique_names_and_all_students(spark, sf001, scratch):
+    store = TableStore(spark, str(scratch / "store"))
+    before = read_table(spark, sf001, "students")
+    removed = school.merge_duplicate_groups(spark, sf001, store=store)
+    moved = sum(r.students for r in removed.collect())
+    after, groups = read_current(spark, sf001, "students", store), read_current(spark, sf001, "study_groups", store)
+    assert removed.count() > 0 and after.count() == before.count()
+    assert groups.where("name is not null").groupBy("name").count().where("count > 1").count() == 0
+    assert after.join(removed.select(F.col("id").alias("group_id")), "group_id", "left_semi").count() == 0
+    log = read_current(spark, sf001, "student_log", store)
+    assert log.where(F.col("user_name") == school.DEFAULT_USER).count() == moved
+    assert rows(school.students_at(after, log, JUST_BEFORE, inclusive=False)) == rows(before.select("id", "name", "group_id"))
+    assert school.merge_duplicate_groups(spark, sf001, store=store).count() == 0
+
+
+def test_undoing_a_user_can_be_undone_itself(spark, small, scratch):
+    store = TableStore(spark, str(scratch / "store"))
+    before = read_table(spark, small, "students")
+    outcome = school.undo_user_changes(spark, small, store=store)
+    after, log = read_current(spark, small, "students", store), read_current(spark, small, "student_log", store)
+    untouched = lambda df: rows(df.select("id", "name", "group_id").join(outcome.where("outcome != 'CONFLICT'"), "id", "left_anti"))
+    assert untouched(after) == untouched(before)
+    listed = {r.id: (r.name, r.group_id) for r in outcome.where("outcome = 'RESTORED'").collect()}
+    assert {r.id: (r.name, r.group_id) for r in after.join(outcome.where("outcome != 'CONFLICT'").select("id"), "id", "left_semi").collect()} == listed
+    assert rows(school.students_at(after, log, JUST_BEFORE, inclusive=False)) == rows(before.select("id", "name", "group_id"))

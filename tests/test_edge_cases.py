@@ -75,7 +75,7 @@ def test_cascading_deletes_add_to_the_delete_log(spark, data_root, scratch):
     store = TableStore(spark, str(scratch / "school"))
     removed = [student_cascade_delete(spark, str(data_root / "sf0.001"), store=store).count() for _ in range(2)]
     assert removed[0] > 0
-    assert spark.read.parquet(store.current_path("student_delete_log")).count() == sum(removed)
+    assert store.read("student_delete_log").count() == sum(removed)
 
 
 def test_auto_key_column_is_remembered_by_the_table(spark):

@@ -6,6 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from tabwright.plans import audit, reports, shop, students
+from tabwright.streaming.common import not_stored_before, write_batch
 
 
 def plan_of(df) -> str:
@@ -51,3 +52,15 @@ def test_no_cross_or_nested_loop_joins(spark, sf001):
             text = plan_of(getattr(importlib.import_module(module), name)(spark, sf001))
             for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
                 assert forbidden not in text, f"{name}: {forbidden}"
+
+
+def test_stream_batches_read_only_their_own_days(spark, scratch):
+    """Stored rows of ten days; a batch that holds two of them must filter the folders by these two."""
+    days = spark.range(10).selectExpr("id as audit_id", "date_add(date'2025-01-01', cast(id as int)) as change_date")
+    write_batch(days, str(scratch / "seen"), 0, ["change_date"])
+    stored = spark.read.schema("audit_id bigint, change_date date, batch_id bigint").parquet(str(scratch / "seen"))
+    batch = days.where("audit_id in (3, 4)").unionByName(spark.sql("select 77L as audit_id, date'2025-01-04' as change_date"))
+    new = not_stored_before(batch, stored, 1, ["change_date", "audit_id"])
+    assert [r.audit_id for r in new.collect()] == [77]
+    filters = next(line for line in plan_of(new).splitlines() if "PartitionFilters" in line)
+    assert "change_date" in filters and " IN (2025-01-04,2025-01-05)" in filters
