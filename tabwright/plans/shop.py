@@ -253,8 +253,9 @@ ENTRY_ORDER = ["undated", "change_time", "audit_id"]
 
 def entry_ranges(log: DataFrame, table: ShopTable, dated: bool = False) -> DataFrame:
     """Decoded entries of ``table`` (only those with a time if ``dated``) in ranges over key and order."""
-    entries = decoded_entries(log, table).withColumn("undated", F.col("change_time").isNull())
-    return split_ranges(entries.where("not undated") if dated else entries, [table.key], ENTRY_ORDER)
+    undated = F.col("change_time").isNull().alias("undated")
+    decode = lambda entries: decoded_entries(log, table, entries).select("*", undated)
+    return split_ranges(valid_entries(log, [table.log_name], need_time=dated).select("*", undated), ["pk"], ENTRY_ORDER, then=decode)
 
 
 def version_history(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
@@ -298,12 +299,16 @@ def next_states(log: DataFrame, current: DataFrame, table: ShopTable, dated: boo
     after the last, in the current table, and ``after`` that row.  Only last entries are joined with the table.
     """
     key, labels = table.key, table.labels
-    linked = with_nearest(entry_ranges(log, table, dated), [key], ENTRY_ORDER, F.struct("audit_id", "op", *labels), "next")
+    ranged = entry_ranges(log, table, dated)
+    linked = with_nearest(ranged, [key], ENTRY_ORDER, F.struct("audit_id", "op", *labels), "next")
     image = F.struct(*[F.col(f"next.{c}").alias(c) for c in labels])
     inner = linked.where("next is not null").withColumn("exists", F.col("next.op") != "I").withColumn("after", F.when(F.col("exists"), image))
     now = current.select(key, F.struct(*labels).alias("after"))
-    last = linked.where("next is null").join(now, key, "left").withColumn("exists", F.col("after").isNotNull())
-    return inner.unionByName(last)
+    # Found by an aggregate, which is combined map-side, instead of a second pass over the ordered ranges.
+    columns = [c for c in ranged.columns if c not in (key, *ENTRY_ORDER)]
+    newest = ranged.groupBy(key).agg(F.max(F.struct(*ENTRY_ORDER, *columns)).alias("e")).select(key, "e.*")
+    last = newest.join(now, key, "left").withColumn("exists", F.col("after").isNotNull())
+    return inner.unionByName(last, allowMissingColumns=True)
 
 
 def noop_update_entries(log: DataFrame, current: DataFrame, table: ShopTable) -> DataFrame:
