@@ -3,9 +3,8 @@
 Two schemas of a data-dictionary export are compared as tables: objects
 only in development (to create), only in production (to drop), and tables
 whose column list changed.  Foreign keys give child -> parent edges; the
-tables to create are ordered parents first by their longest path to a root
-(a closure computed by path doubling), and tables on or behind a cycle are
-set apart.  Every step is a DataFrame job, so one run can cover a
+tables to create are ordered parents first by their longest path to a root,
+and tables on or behind a cycle are set apart.  Every step is a DataFrame job, so one run can cover a
 warehouse's whole metadata.
 """
 
@@ -16,7 +15,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.graph import cycle_components, peel_levels, transitive_closure
+from tabwright.operators.graph import ancestors, cycle_groups, edge_table, peel, transitive_closure
 from tabwright.operators.keys import assign_sequence
 from tabwright.operators.relational import ordered_listagg, set_minus
 from tabwright.session import store_path
@@ -92,24 +91,22 @@ class SchemaDiff:
         return child.join(parent, on="_ref").select("table_name", "depends_on").distinct()
 
     @functools.cached_property
-    def closure(self) -> DataFrame:
-        return transitive_closure(self.edges(), "table_name", "depends_on")
+    def dev_edges(self) -> DataFrame:
+        return edge_table(self.edges())
 
     @functools.cached_property
     def cycles(self) -> DataFrame:
-        return cycle_components(self.closure)
+        return cycle_groups(self.dev_edges)
 
     @functools.cached_property
     def order(self) -> DataFrame:
         """Changed and missing tables plus all their ancestors, with levels (null when blocked)."""
         changed_names = self.missing.where(F.col("object_type") == "TABLE").select(F.col("object_name").alias("table_name")).union(self.changed.select("table_name")).distinct()
-        ancestors = self.closure.join(changed_names, on="table_name", how="left_semi").select(F.col("ancestor").alias("table_name"))
-        nodes = changed_names.union(ancestors).distinct()
-        on_cycle = self.cycles.select("table_name")
-        reaches_cycle = self.closure.join(on_cycle.withColumnRenamed("table_name", "ancestor"), on="ancestor", how="left_semi").select("table_name")
-        blocked = on_cycle.union(reaches_cycle).distinct()
-        free = nodes.join(blocked, on="table_name", how="left_anti")
-        levels = peel_levels(free, self.edges())
+        nodes = changed_names.union(ancestors(changed_names, self.dev_edges)).distinct()
+        levels, blocked = peel(self.dev_edges)
+        placed = nodes.join(blocked, on="table_name", how="left_anti").join(levels, on="table_name", how="left")
+        levels = placed.select("table_name", F.coalesce("level", F.lit(0)).alias("level"))
+        on_cycle = cycle_groups(blocked).select("table_name")
         flagged = (
             nodes.join(levels, on="table_name", how="left")
             .join(changed_names.withColumn("changed", F.lit(True)), on="table_name", how="left")
@@ -245,7 +242,7 @@ def dependency_cycles(spark: SparkSession, base: str) -> DataFrame:
 
 def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
     """Every development table's direct and indirect parents with the shortest distance."""
-    return SchemaDiff.load(spark, base).closure.select("table_name", "ancestor", F.col("distance").cast("int"))
+    return transitive_closure(SchemaDiff.load(spark, base).edges())
 
 
 def dependency_order(spark: SparkSession, base: str) -> DataFrame:

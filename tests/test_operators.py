@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.graph import cycle_components, peel_levels, transitive_closure
+from tabwright.operators.graph import ancestors, cycle_groups, edge_table, peel, transitive_closure
 from tabwright.operators.history import capture_changes, restore_as_of
 from tabwright.operators.integrity import ColumnRule, column_violations, foreign_key_violations, key_violations, unique_violations
 from tabwright.operators.keys import assign_missing_keys, assign_sequence
@@ -83,11 +83,21 @@ def test_graph_closure_cycles_and_levels(spark):
     assert closure[("E", "A")] == 1 and closure[("E", "B")] == 2 and closure[("D", "A")] == 2
     assert closure[("S", "S")] == 1 and closure[("X", "X")] == 2 and closure[("Z", "Y")] == 2
     assert ("A", "B") not in closure
-    cycles = {r.table_name: (r.cycle_group, r.members) for r in cycle_components(transitive_closure(e)).collect()}
+    cycles = {r.table_name: (r.cycle_group, r.members) for r in cycle_groups(e).collect()}
     assert cycles == {"S": ("S", 1), "X": ("X", 2), "Y": ("X", 2)}
-    nodes = spark.createDataFrame([(n,) for n in "ABCDE"], "table_name string")
-    levels = {r.table_name: r.level for r in peel_levels(nodes, e).collect()}
-    assert levels == {"A": 0, "B": 1, "C": 1, "D": 2, "E": 3}
+    levels, blocked = peel(e)
+    assert {r.table_name: r.level for r in levels.collect()} == {"B": 1, "C": 1, "D": 2, "E": 3}
+    assert {r.table_name for r in blocked.collect()} == {"S", "X", "Y", "Z"}
+    assert sorted(r.table_name for r in ancestors(spark.createDataFrame([("D",), ("Z",)], "table_name string"), e).collect()) == ["A", "B", "C", "X", "Y"]
+
+
+def test_cycles_that_lead_to_each_other_stay_apart(spark):
+    """Three cycles in a row, joined by a table that lies on none, with repeated and null edges."""
+    edges = [("C", "D"), ("D", "C"), ("D", "M"), ("M", "A"), ("A", "B"), ("B", "F"), ("F", "A"), ("F", "P"), ("P", "Q"), ("Q", "P"), ("Q", "Q"), ("C", "D"), ("A", None), (None, "A"), ("K", "C")]
+    e = edge_table(spark.createDataFrame(edges, "table_name string, depends_on string"))
+    cycles = {r.table_name: (r.cycle_group, r.members) for r in cycle_groups(e).collect()}
+    assert cycles == {"C": ("C", 2), "D": ("C", 2), "A": ("A", 3), "B": ("A", 3), "F": ("A", 3), "P": ("P", 2), "Q": ("P", 2)}
+    assert cycle_groups(e.limit(0)).isEmpty() and peel(e.limit(0))[0].isEmpty()
 
 
 def test_integrity_checks(spark):
