@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.session import ensure_checkpoint_dir
+
 
 def first_entry_after(entries: DataFrame, key: str, time_col: str, tiebreak: str, t: Column, image_cols: Sequence[str], op_col: str = "op", inclusive: bool = False) -> DataFrame:
     """Per key, the first entry with time > t (>= t when ``inclusive``), as columns ``key, first``."""
@@ -56,6 +58,39 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str, cols: Sequenc
     return out.select(F.col("_k").alias(key), "op", *[f"old_{c}" for c in cols], *[f"new_{c}" for c in cols])
 
 
+#: Up to this many ranges are sent to all tasks (8 bytes each); more are joined by a shuffle.
+BROADCAST_RANGES = 1_000_000
+
+
+def range_digests(snapshot: DataFrame, key: str, cols: Sequence[str], width: int) -> DataFrame:
+    """Row count and order-free digest of each range of ``width`` keys."""
+    # A hash skips nulls, so the flags tell (null, x) from (x, null).
+    row = F.xxhash64(key, *[c for name in cols for c in (F.col(name), F.col(name).isNull())])
+    hashed = snapshot.select(F.expr(f"`{key}` div {width}").alias("_range"), row.alias("_row"))
+    row = F.col("_row")
+    halves = F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return hashed.groupBy("_range").agg(F.struct(F.count("*").alias("rows"), F.bit_xor(row).alias("all"), halves.alias("halves")).alias("digest"))
+
+
+def capture_stored_changes(before: DataFrame, after: DataFrame, key: str, cols: Sequence[str], width: int = 10_000) -> DataFrame:
+    """As ``capture_changes``, for two stored snapshots of which most key ranges are equal.
+
+    Digests of ranges of ``width`` whole-number keys are compared first, and only rows of ranges that
+    differ are joined.  Both snapshots are read twice, so they should be stored tables
+    rather than results still to be computed.  Keys should be unique; rows without a key never match.
+    """
+    ensure_checkpoint_dir(before.sparkSession)
+    old = range_digests(before, key, cols, width).withColumnRenamed("digest", "old")
+    new = range_digests(after, key, cols, width).withColumnRenamed("digest", "new")
+    differing = old.join(new, "_range", "full_outer").where(~F.col("old").eqNullSafe(F.col("new"))).select("_range").distinct().checkpoint()
+    ranges = F.broadcast(differing) if differing.count() <= BROADCAST_RANGES else differing
+
+    def changed(snapshot: DataFrame) -> DataFrame:
+        return snapshot.join(ranges, F.expr(f"`{key}` div {width}").eqNullSafe(F.col("_range")), "left_semi")
+
+    return capture_changes(changed(before), changed(after), key, cols)
+
+
 def group_deltas(changes: DataFrame, kind_col: str, old_col: str, new_col: str, insert: str, update: str, delete: str) -> DataFrame:
     """Signed counter deltas ``(group_id, delta)`` from membership changes.
 

@@ -18,9 +18,10 @@ from tabwright.operators.relational import top_n_per_group
 from tabwright.operators.running import with_prior_max
 from tabwright.operators.sequence import BUCKET, time_bucket
 from tabwright.plans.shop_tables import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, TABLE_ORDER, ShopTable, decoded_entries, typed_values, valid_entries, with_entry_checks, with_payload_parts
-from tabwright.session import store_path
+from tabwright.session import fresh_run_path, store_path
+from tabwright.sources.day_log import DayLog
 from tabwright.sources.schemas import AUDIT_LOG, CLEAN_AUDIT_LOG, QUARANTINE
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import TableStore, read_table
 
 CLEAN_COLUMNS = ["audit_id", "table_name", "pk", "operation_type", "changed_data", "change_time", "change_date"]
 
@@ -187,11 +188,17 @@ def purge_after(log: DataFrame, t: str | dt.datetime) -> DataFrame:
     return log.where(F.col("change_time").isNull() | (F.col("change_time") <= ts_lit(t)))
 
 
-def purge_audit_after(spark: SparkSession, base: str, t: str | dt.datetime = DEFAULT_PURGE_TIME, path: str | None = None) -> DataFrame:
-    """Rewrite the stored log without entries later than ``t`` and return what is kept."""
-    path = path or store_path(spark, "audit", "purged_log")
-    purge_after(read_table(spark, base, "audit_log"), t).write.mode("overwrite").parquet(path)
-    return spark.read.schema(AUDIT_LOG).parquet(path).select("audit_id", "table_name", "pk_value", "changed_data", "operation_type", "change_time")
+def purge_audit_after(spark: SparkSession, base: str, t: str | dt.datetime = DEFAULT_PURGE_TIME, store: TableStore | None = None) -> DataFrame:
+    """Rewrite the stored log without entries later than ``t`` and return what is kept.
+
+    With a ``store`` that holds the log already, only the day of ``t`` is written;
+    otherwise the log in ``base`` is stored by days first.
+    """
+    stored = DayLog(store or TableStore(spark, fresh_run_path(spark, "purge")), "audit_log_days", AUDIT_LOG)
+    if not stored.folders():
+        stored.load(read_table(spark, base, "audit_log"))
+    stored.purge_after(t)
+    return stored.read()
 
 
 # --------------------------------------------------------------------------- activity

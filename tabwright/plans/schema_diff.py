@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tabwright.operators.graph import ancestors, cycle_groups, edge_table, peel, transitive_closure
 from tabwright.operators.keys import assign_sequence
@@ -27,6 +29,46 @@ DEFAULT_PROD = "app_prod"
 OBJECT_TYPES = ["TABLE", "PROCEDURE"]
 # Data types whose declaration carries a length.
 LENGTH_TYPES = ["VARCHAR2", "CHAR"]
+# A name in procedure source.
+WORD = r"[\p{L}\p{Nd}_$#]+"
+
+
+def declared_type() -> Column:
+    """A catalog column's type as a declaration writes it, with length or precision."""
+    size = (
+        F.when(F.col("data_type").isin(LENGTH_TYPES) & F.col("data_length").isNotNull(), F.format_string("(%d)", F.col("data_length")))
+        .when((F.col("data_type") == "NUMBER") & F.col("data_precision").isNotNull(), F.format_string("(%d,%d)", F.col("data_precision"), F.coalesce("data_scale", F.lit(0))))
+        .otherwise(F.lit(""))
+    )
+    return F.concat("data_type", size)
+
+
+def procedure_statement(source_lines: str) -> Column:
+    """``CREATE OR REPLACE`` from a procedure's stored lines, closed by one semicolon."""
+    body = F.regexp_replace(F.coalesce(F.array_join(source_lines, ""), F.lit("")), r"[ \t\r\n]+$", "")
+    return F.concat(F.lit("CREATE OR REPLACE "), body, F.when(F.endswith(body, F.lit(";")), F.lit("")).otherwise(F.lit(";")))
+
+
+def common_lines(left: list[str], right: list[str]) -> int:
+    """Length of the longest common subsequence of two lists of lines.
+
+    Bit ``i`` of ``open_`` is 0 where taking in ``left[i]`` lengthens the best match so far, so
+    one line of ``right`` costs a few operations on whole words of bits.
+    """
+    places: dict[str, int] = {}
+    for i, line in enumerate(left):
+        places[line] = places.get(line, 0) | 1 << i
+    everything = (1 << len(left)) - 1
+    open_ = everything
+    for line in right:
+        taken = open_ & places.get(line, 0)
+        open_ = (open_ + taken | open_ - taken) & everything
+    return len(left) - open_.bit_count()
+
+
+@F.pandas_udf(LongType())
+def shared_lines(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([common_lines(list(a), list(b)) for a, b in zip(left, right)], dtype="int64")
 
 
 class SchemaDiff:
@@ -125,13 +167,8 @@ class SchemaDiff:
 
     def _column_lines(self) -> DataFrame:
         c = self.columns.where(F.col("owner") == self.dev).dropDuplicates(["table_name", "column_name"])
-        size = (
-            F.when(F.col("data_type").isin(LENGTH_TYPES) & F.col("data_length").isNotNull(), F.format_string("(%d)", F.col("data_length")))
-            .when((F.col("data_type") == "NUMBER") & F.col("data_precision").isNotNull(), F.format_string("(%d,%d)", F.col("data_precision"), F.coalesce("data_scale", F.lit(0))))
-            .otherwise(F.lit(""))
-        )
         not_null = F.when(F.col("nullable") == "N", F.lit(" NOT NULL")).otherwise(F.lit(""))
-        line = F.concat(F.lit('    "'), F.col("column_name"), F.lit('" '), F.col("data_type"), size, not_null)
+        line = F.concat(F.lit('    "'), F.col("column_name"), F.lit('" '), declared_type(), not_null)
         return c.select("table_name", F.lit(0).alias("_kind"), F.col("column_id").alias("_pos"), F.lit("").alias("_name"), line.alias("_line"))
 
     def _constraint_lines(self) -> DataFrame:
@@ -165,10 +202,54 @@ class SchemaDiff:
         """``CREATE OR REPLACE`` for procedures only in dev, from their stored source lines."""
         procs = self.missing.where(F.col("object_type") == "PROCEDURE").select("object_name")
         src = self.objects.where((F.col("owner") == self.dev) & (F.col("object_type") == "PROCEDURE")).select("object_name", "source_lines")
-        body = F.regexp_replace(F.coalesce(F.array_join("source_lines", ""), F.lit("")), r"[ \t\r\n]+$", "")
-        ends = F.when(F.endswith(F.col("_b"), F.lit(";")), F.lit("")).otherwise(F.lit(";"))
-        joined = procs.join(src, on="object_name", how="left").withColumn("_b", body)
-        return joined.select("object_name", F.concat(F.lit("CREATE OR REPLACE "), F.col("_b"), ends).alias("statement")).dropDuplicates(["object_name"])
+        joined = procs.join(src, on="object_name", how="left")
+        return joined.select("object_name", procedure_statement("source_lines").alias("statement")).dropDuplicates(["object_name"])
+
+    def _sources(self, owner: str) -> DataFrame:
+        """Each procedure's lines without nulls."""
+        lines = F.coalesce(F.filter("source_lines", lambda x: x.isNotNull()), F.array().cast("array<string>"))
+        own = self.objects.where((F.col("owner") == owner) & (F.col("object_type") == "PROCEDURE"))
+        return own.select("object_name", lines.alias("lines")).dropDuplicates(["object_name"])
+
+    def procedure_changes(self) -> DataFrame:
+        """Procedures of both schemas with different source: lines added and removed, and the statement for production."""
+        prod = self._sources(self.prod).withColumnRenamed("lines", "old")
+        both = self._sources(self.dev).join(prod, "object_name").where(F.array_join("lines", "") != F.array_join("old", ""))
+        counted = both.withColumn("same", shared_lines("old", "lines"))
+        return counted.select("object_name", (F.size("lines") - F.col("same")).alias("lines_added"), (F.size("old") - F.col("same")).alias("lines_removed"), procedure_statement("lines").alias("statement"))
+
+    def alterations(self) -> DataFrame:
+        """``ALTER TABLE`` for every column that differs between the two forms of a table."""
+
+        def side(owner: str, name: str) -> DataFrame:
+            own = self.columns.where(F.col("owner") == owner).dropDuplicates(["table_name", "column_name"])
+            return own.select("table_name", "column_name", F.struct(declared_type().alias("type"), "nullable").alias(name))
+
+        dev, prod = side(self.dev, "dev"), side(self.prod, "prod")
+        shared = dev.select("table_name").distinct().join(prod.select("table_name"), "table_name", "left_semi")
+        both = dev.join(prod, ["table_name", "column_name"], "full_outer").join(shared, "table_name", "left_semi")
+        renulled = ~F.col("dev.nullable").eqNullSafe(F.col("prod.nullable"))
+        retyped = ~F.col("dev.type").eqNullSafe(F.col("prod.type"))
+        action = F.when(F.col("prod").isNull(), "ADD").when(F.col("dev").isNull(), "DROP").when(retyped | renulled, "MODIFY")
+        required = F.when(F.col("dev.nullable") == "N", " NOT NULL")
+        column = F.concat(F.lit('"'), "column_name", F.lit('"'))
+        change = (
+            F.when(F.col("action") == "DROP", F.concat(F.lit("DROP COLUMN "), column))
+            .when(F.col("action") == "ADD", F.concat(F.lit("ADD ("), column, F.lit(" "), "dev.type", F.coalesce(required, F.lit("")), F.lit(")")))
+            .otherwise(F.concat(F.lit("MODIFY ("), column, F.lit(" "), "dev.type", F.when(renulled, F.coalesce(required, F.lit(" NULL"))).otherwise(""), F.lit(")")))
+        )
+        statement = F.concat(F.lit(f'ALTER TABLE "{self.prod}"."'), "table_name", F.lit('" '), change, F.lit(";"))
+        return both.withColumn("action", action).where("action is not null").select("table_name", "column_name", "action", statement.alias("statement"))
+
+    def impact(self) -> DataFrame:
+        """Lines of remaining production procedures that name a table which the migration changes or drops."""
+        dropped = self.obsolete.where(F.col("object_type") == "TABLE").select(F.col("object_name").alias("table_name"), F.lit("DROPPED").alias("change"))
+        changed = self.changed.select("table_name", F.lit("CHANGED").alias("change")).join(dropped, "table_name", "left_anti")
+        tables = dropped.unionByName(changed).withColumn("word", F.upper("table_name"))
+        kept = self._sources(self.prod).join(self._sources(self.dev).select("object_name"), "object_name", "left_semi")
+        lines = kept.select(F.col("object_name").alias("procedure_name"), F.explode("lines").alias("line"))
+        words = lines.select("procedure_name", F.explode(F.array_distinct(F.regexp_extract_all(F.upper("line"), F.lit(WORD), F.lit(0)))).alias("word"))
+        return words.join(tables, "word").groupBy("procedure_name", "table_name", "change").agg(F.count("*").alias("lines"))
 
     @functools.cached_property
     def drop_statements(self) -> DataFrame:
@@ -260,6 +341,21 @@ def procedure_ddl(spark: SparkSession, base: str) -> DataFrame:
     return SchemaDiff.load(spark, base).procedure_statements
 
 
+def changed_procedures(spark: SparkSession, base: str) -> DataFrame:
+    """Procedures whose source differs, by how many lines, with the statement that updates production."""
+    return SchemaDiff.load(spark, base).procedure_changes()
+
+
+def alter_table_ddl(spark: SparkSession, base: str) -> DataFrame:
+    """``ALTER TABLE`` statements that bring production tables to their development structure and keep their data."""
+    return SchemaDiff.load(spark, base).alterations()
+
+
+def migration_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Production procedures to check before a migration, as they use a table that it changes or drops."""
+    return SchemaDiff.load(spark, base).impact()
+
+
 def drop_ddl(spark: SparkSession, base: str) -> DataFrame:
     """``DROP`` statements for production objects gone from development."""
     return SchemaDiff.load(spark, base).drop_statements

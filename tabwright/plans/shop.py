@@ -20,7 +20,7 @@ from tabwright.functions.money import is_even_number, parity_verdict
 from tabwright.functions.parsing import strict_bigint
 from tabwright.functions.text import datetime_text
 from tabwright.functions.time import resolve_target, ts_lit
-from tabwright.operators.history import restore_as_of
+from tabwright.operators.history import capture_stored_changes, restore_as_of
 from tabwright.operators.integrity import ColumnRule, column_violations, foreign_key_violations
 from tabwright.operators.keys import assign_sequence, max_key, replace_by_key
 from tabwright.operators.mutations import change_rows, delete_by_key, delete_where, insert_rows, update_by_key, update_where
@@ -101,6 +101,23 @@ def restore_orphan_check(spark: SparkSession, base: str, t: str | dt.datetime =
     return shop_orphans(restore_shop(spark, base, t))
 
 
+def rollback_changes(spark: SparkSession, base: str, t: str | dt.datetime = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Preview of a rollback: the key of every shop row that going back to ``t`` would insert (I), update (U) or delete (D).
+
+    The restored tables are written beside the current ones but not committed.
+    """
+    target = TableStore(spark, fresh_run_path(spark, "rollback-preview"))
+    parts = []
+    for name, restored in restore_shop(spark, base, t, store=store).items():
+        table = SHOP_TABLES[name]
+        schema = SCHEMAS[table.source]
+        written = spark.read.schema(schema).parquet(target.write_version(restored, table.source))
+        cols = [c for c in schema.fieldNames() if c != table.key]
+        changes = capture_stored_changes(read_current(spark, base, table.source, store), written, table.key, cols)
+        parts.append(changes.select(F.lit(name).alias("table_name"), F.col(table.key).alias("pk"), "op"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rollback_shop(spark: SparkSession, base: str, t: str | dt.datetime, store: TableStore | None = None) -> DataFrame:
     """Roll the three shop tables back to ``t`` and purge later log entries.
 

@@ -62,6 +62,11 @@ class TableStore:
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path, hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def folder_names(self, path: str) -> list[str]:
+        """Names of the files and folders directly below ``path``."""
+        folder, files = self._path(path)
+        return sorted(f.getPath().getName() for f in files.listStatus(folder))
+
     def _commits(self) -> DataFrame | None:
         path, files = self._path(self._commit_log())
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_log()) if files.exists(path) else None
