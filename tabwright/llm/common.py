@@ -21,6 +21,14 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front while ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
     """Bound the Arrow batches sent to Python workers by bytes, because text lengths vary a thousandfold."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import limit_batches, read
+from tabwright.llm.common import limit_batches, read, unused_name
 from tabwright.llm.words import plain_words
 
 K1, B = 1.2, 0.75
@@ -230,8 +230,9 @@ def split_items(benchmark: DataFrame, id_column: str = "item_id", text_column: s
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    found = find_leaks(docs, items, id_column).select(F.col(id_column).alias("_leak")).distinct()
-    return docs.join(found, F.col(id_column).eqNullSafe(F.col("_leak")), "left_anti")
+    leak = unused_name(docs, "_leak")
+    found = find_leaks(docs, items, id_column).select(F.col(id_column).alias(leak)).distinct()
+    return docs.join(found, F.col(id_column).eqNullSafe(F.col(leak)), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.llm.blocks import compare_in_blocks
-from tabwright.llm.common import freeing, limit_batches, materialize, read
+from tabwright.llm.common import freeing, limit_batches, materialize, read, unused_name
 from tabwright.llm.components import components
 from tabwright.llm.words import mixed, plain_words, shingles, word_hashes
 
@@ -174,8 +174,9 @@ def similar_sets(left: list[bytes], right: list[bytes]) -> np.ndarray:
 
 def keep_first_of_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` without documents that are near copies of one with a smaller id, linked in steps."""
-    later = similar_documents(docs, id_column).where(~F.col(id_column).eqNullSafe(F.col("class_id"))).select(F.col(id_column).alias("_later"))
-    return docs.join(later, F.col(id_column).eqNullSafe(F.col("_later")), "left_anti")
+    name = unused_name(docs, "_later")
+    later = similar_documents(docs, id_column).where(~F.col(id_column).eqNullSafe(F.col("class_id"))).select(F.col(id_column).alias(name))
+    return docs.join(later, F.col(id_column).eqNullSafe(F.col(name)), "left_anti")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import freeing, limit_batches, materialize, read
+from tabwright.llm.common import freeing, limit_batches, materialize, read, unused_name
 from tabwright.llm.words import mixed, word_hashes, words_and_marks
 
 #: Hash buckets for single words; as many again for word pairs.
@@ -150,8 +150,9 @@ def good_ids(labels: DataFrame) -> DataFrame:
 
 def keep_sampled(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that importance resampling draws, with all their columns."""
-    kept = resample(docs, target_ids, id_column).select(F.col(id_column).alias("_kept"))
-    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
+    name = unused_name(docs, "_kept")
+    kept = resample(docs, target_ids, id_column).select(F.col(id_column).alias(name))
+    return docs.join(kept, F.col(id_column).eqNullSafe(F.col(name)), "left_semi")
 
 
 def quality_sample(spark: SparkSession, base: str) -> DataFrame:

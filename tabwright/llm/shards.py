@@ -58,8 +58,8 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", size: Column | None = No
     gets the empty string; an existing column of that name is replaced.
     """
     size = F.coalesce(size if size is not None else F.octet_length("text"), F.lit(0)).cast("bigint")
-    addressed = docs.drop(name).withColumn("_address", address(F.col(key)))
-    rows = addressed.select(F.col("_address").alias("address"), size.alias("size"))
+    kept = [c for c in docs.columns if c.lower() != name.lower()]
+    rows = docs.select(address(F.col(key)).alias("address"), size.alias("size"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     least, depth, directory = 0, min(32, (total // limit).bit_length() + FINER_BITS), []
     while True:
@@ -70,13 +70,14 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", size: Column | None = No
             break
         rows = rows.withColumn("cell", prefix(F.col("address"), depth)).join(open_cells.select("cell"), "cell", "left_semi").select("address", "size")
         least, depth = depth + 1, min(ADDRESS_BITS, depth + 2 * FINER_BITS)
-    out = addressed.withColumn("_depth", F.lit(None).cast("int"))
+    # The row's own columns travel as one, so that none can share a name with those added here.
+    out = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), address(F.col(key)).alias("_address"), F.lit(None).cast("int").alias("_depth"))
     for bits, cells in directory:
         known = cells.where("depth is not null").select(F.col("cell").alias("_cell"), F.col("depth").alias("_found"))
         out = out.withColumn("_own", prefix(F.col("_address"), bits)).join(known, F.col("_own") == F.col("_cell"), "left")
         out = out.withColumn("_depth", F.coalesce("_depth", "_found")).drop("_own", "_cell", "_found")
     text = F.substring(F.lpad(F.bin("_address"), ADDRESS_BITS, "0"), F.lit(1), F.col("_depth"))
-    return out.withColumn(name, text).drop("_address", "_depth")
+    return out.select("row.*", text.alias(name))
 
 
 def write_shards(assigned: DataFrame, folder: str, name: str = "shard") -> None:
