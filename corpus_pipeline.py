@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.bpe import encode_texts, read_definition, tokenizer_file
-from tabwright.llm.common import materialize, read
+from tabwright.llm.common import materialize, read, unused_name
 from tabwright.llm.leaks import drop_leaks, split_items
 from tabwright.llm.near_duplicates import keep_first_of_similar
 from tabwright.llm.quality import good_ids, keep_sampled
@@ -29,8 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages out of texts that an earlier document holds; documents of which that leaves nothing go."""
-    left = remove_repeats(docs.withColumn("_blank", F.trim("text") == "")).withColumn("n_chars", F.length("text").cast("bigint"))
-    return left.where("text is null or _blank or trim(text) != ''").drop("_blank")
+    blank = unused_name(docs, "_blank")
+    left = remove_repeats(docs.withColumn(blank, F.trim("text") == "")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return left.where(F.col("text").isNull() | F.col(blank) | (F.trim("text") != "")).drop(blank)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
