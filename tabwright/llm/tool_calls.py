@@ -6,12 +6,10 @@ naming it as a string ``"@<call id>"``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import materialize
+from tabwright.llm.common import materialize, scratch_folder
 
 CALL = ["conv_id", "call_id"]
 REFERENCE = '"@([^"\\\\]+)"'
@@ -32,27 +30,33 @@ def dependency_order(calls: DataFrame, uses: DataFrame) -> DataFrame:
     rounds as the longest chain of such calls, and a round reads only conversations in which the one
     before moved something.  Calls in a cycle or behind one have no order and are marked ``in_cycle``.
     """
-    placed = calls.select(
+    placed = start = calls.select(
         *CALL, F.coalesce("position", F.lit(-1)).cast("bigint").alias("place"), F.lit(0).cast("bigint").alias("step"), F.lit(False).alias("in_cycle"), F.lit(False).alias("was_moved")
     )
-    settled = []
+    spark, folder, n_rounds = calls.sparkSession, scratch_folder(calls.sparkSession, "tool-order"), 0
     while True:
         # Whoever uses a call without order has none either, hence the flag comes first.
         used = placed.select("conv_id", F.col("call_id").alias("used"), F.struct("in_cycle", "place", (F.col("step") + 1).alias("step")).alias("after"))
         least = uses.join(used, ["conv_id", "used"]).groupBy(*CALL).agg(F.max("after").alias("after"))
         later = (F.col("after.place") > F.col("place")) | ((F.col("after.place") == F.col("place")) & (F.col("after.step") > F.col("step")))
-        moved = materialize(least.join(placed.where("not in_cycle"), CALL).where(F.col("after.in_cycle") | later).select(*CALL, "after"), "tool-order")
+        moved = materialize(least.join(placed.where("not in_cycle"), CALL).where(F.col("after.in_cycle") | later).select(*CALL, "after"), "tool-moves")
         if moved.isEmpty():
-            return reduce(DataFrame.unionByName, [*settled, placed]).drop("was_moved")
-        moving = moved.select("conv_id").distinct()
-        settled.append(placed.join(moving, "conv_id", "left_anti"))
-        next_place = placed.join(moving, "conv_id", "left_semi").join(moved, CALL, "left").select(
+            break
+        next_place = placed.join(moved.select("conv_id").distinct(), "conv_id", "left_semi").join(moved, CALL, "left").select(
             *CALL, F.coalesce("after.place", "place").alias("place"), F.coalesce("after.step", "step").alias("step"),
             (F.col("in_cycle") | F.coalesce("after.in_cycle", F.lit(False))).alias("in_cycle"), (F.col("was_moved") | F.col("after").isNotNull()).alias("was_moved"),
         )
         # Every step leads to another moved call.  More steps than moved calls lead back to one, so it waits for itself.
         crowd = next_place.groupBy("conv_id").agg(F.count_if("was_moved").alias("n"))
-        placed = materialize(next_place.join(crowd, "conv_id").withColumn("in_cycle", F.col("in_cycle") | (F.col("step") > F.col("n"))).drop("n"), "tool-order")
+        next_place.join(crowd, "conv_id").withColumn("in_cycle", F.col("in_cycle") | (F.col("step") > F.col("n"))).drop("n").write.parquet(f"{folder}/round={n_rounds}")
+        placed = spark.read.schema(start.schema).parquet(f"{folder}/round={n_rounds}")
+        n_rounds += 1
+    if n_rounds == 0:
+        return start.drop("was_moved")
+    # All rounds are read as one table, so the plan does not grow with them.  A conversation stands as its last round left it.
+    rounds = spark.read.schema(start.withColumn("round", F.lit(0)).schema).parquet(folder)
+    last = rounds.groupBy("conv_id").agg(F.max("round").alias("round"))
+    return start.join(last, "conv_id", "left_anti").unionByName(rounds.join(last, ["conv_id", "round"]).drop("round")).drop("was_moved")
 
 
 def parameters(tools: DataFrame) -> DataFrame:

@@ -184,3 +184,17 @@ def test_order_of_random_call_graphs(spark):
         free -= ready
     assert {c for c, v in got.items() if v[2]} == free and free
     assert all(got[conv, used][:2] < got[conv, call][:2] for conv, call, used in uses if (conv, call) not in free)
+
+
+def test_plan_of_the_call_order_does_not_grow_with_the_chains(spark, capsys):
+    """Calls made up for the test: each uses the next one, so a longer chain takes more rounds."""
+    sizes = []
+    for n in (3, 9):
+        calls = spark.createDataFrame([(1, str(i), i) for i in range(n)], "conv_id bigint, call_id string, position bigint")
+        uses = spark.createDataFrame([(1, str(i), str(i + 1)) for i in range(n - 1)], "conv_id bigint, call_id string, used string")
+        order = tool_calls.dependency_order(calls, uses)
+        assert [r.call_id for r in order.orderBy("place", "step").collect()] == [str(i) for i in reversed(range(n))]
+        capsys.readouterr()
+        order.explain()
+        sizes.append(len(capsys.readouterr().out.splitlines()))
+    assert sizes[0] == sizes[1] > 1
